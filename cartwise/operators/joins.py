@@ -1,0 +1,30 @@
+"""Join helpers.
+
+Lookups are broadcast only after their size is checked.  The catalog and the
+two lookup tables do not grow with order data, but a count is cheap and keeps
+the decision honest: above the limit the join stays a shuffle join, and
+adaptive execution splits the partition of a hot product.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    probe = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if probe <= max_rows else df
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition that treats NULL key parts as equal."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
