@@ -9,10 +9,13 @@ must be stored write below the shared folder named by ``spark.checkpoint.dir``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwise.plans import models, reports
+from cartwise.operators import checks, rules, sketches, suites
+from cartwise.plans import models, profiling, reports, sampling
 from cartwise.plans.pipeline import build_marts, model_row_counts
 from cartwise.session import job_dir
+from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import load_sources
 
 
@@ -182,3 +185,133 @@ def reliable_training_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.reliable_training_users(
         _marts(spark, source_dir, "reliable_training_users", ("dim_users",)).dim_users
     )
+
+
+# Checks --------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.not_null(load_sources(spark, source_dir).products, "product_name")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.unique(load_sources(spark, source_dir).orders, "order_id")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.accepted_values(load_sources(spark, source_dir).orders, "eval_set", ["prior", "train", "test"])
+
+
+def check_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.accepted_range(load_sources(spark, source_dir).prior, "reordered", 0, 1)
+
+
+def check_scoped(spark: SparkSession, source_dir: str) -> DataFrame:
+    later_orders = checks.scoped(checks.not_null, "order_number > 1")
+    return later_orders(load_sources(spark, source_dir).orders, "days_since_prior_order")
+
+
+def check_composite_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.composite_grain(load_sources(spark, source_dir).prior, ["order_id", "product_id"])
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    return checks.relationships(s.prior, "product_id", s.products, "product_id")
+
+
+def check_join_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    return checks.row_count_changes(
+        models.stg_order_products(s.prior, s.train),
+        models.joined_lines(s),
+        ["order_id", "product_id", "source_label"],
+    )
+
+
+def check_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.order_sequence_violations(load_sources(spark, source_dir).orders)
+
+
+def check_reorder_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    return rules.reorder_flag_mismatches(s.orders, s.prior, s.train)
+
+
+def check_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    m = build_marts(s, job_dir(spark, "check_mart_reconciliation", source_dir))
+    return rules.mart_reconciliation(s.orders, m.joined, m.fct_orders, m.dim_products, m.dim_users)
+
+
+def check_staging_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg = models.staging(load_sources(spark, source_dir))
+    return suites.ordered_report(suites.run_suite(stg, suites.STAGING_CHECKS))
+
+
+def check_mart_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _marts(spark, source_dir, "check_mart_suite", models_wanted_all())
+    return suites.ordered_report(suites.run_suite(m.stored(), suites.MART_CHECKS))
+
+
+def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 61 declared checks, stored as a report; see :func:`cartwise.cli` for the failing exit."""
+    from cartwise.plans.testing import data_test_report
+
+    return data_test_report(spark, load_sources(spark, source_dir), job_dir(spark, "run_data_tests", source_dir))
+
+
+def validate_and_quarantine_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cartwise.plans.validation import validate_sources
+
+    return validate_sources(load_sources(spark, source_dir), job_dir(spark, "validate_and_quarantine_sources", source_dir))
+
+
+# Profiles, cleaning and samples ------------------------------------------------------
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.column_profile(load_sources(spark, source_dir).by_file_name())
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_column_profile(load_sources(spark, source_dir).by_file_name())
+
+
+def dedupe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    return profiling.dedupe_order_lines(s.prior, s.train)
+
+
+def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.clean_products(load_sources(spark, source_dir).products)
+
+
+def approx_distinct_buyers_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    buyers = (
+        s.prior.where(F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .join(s.orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id"), "order_id")
+    )
+    return sketches.approx_distinct_by(buyers, "product_id", "user_id", "approx_buyers")
+
+
+def approx_order_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    fct = _marts(spark, source_dir, "approx_order_size_quantiles", ("fct_orders",)).fct_orders
+    return sketches.approx_quantiles(
+        fct.where(F.col("order_size").isNotNull()), "eval_set", "order_size",
+        {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+    )
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(load_sources(spark, source_dir).prior, "product_id", 0.01)
+
+
+def sample_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    out = job_dir(spark, "sample_users", source_dir)
+    orders, prior, train = sampling.sample_users(s.orders, s.prior, s.train)
+    stored = write_table(orders, f"{out}/user_orders")
+    write_table(prior, f"{out}/order_products_prior")
+    write_table(train, f"{out}/order_products_train")
+    return stored
