@@ -14,6 +14,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from cartwise.plans.models import LINE_COLUMNS, labeled_lines
@@ -67,7 +68,7 @@ def dedupe_order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
     return labeled_lines(prior.select(*LINE_COLUMNS), train.select(*LINE_COLUMNS)).distinct()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def tidy_text(names: pd.Series) -> pd.Series:
     """Unicode NFC, outer white space removed, inner runs collapsed to one space; empty -> NULL."""
 
