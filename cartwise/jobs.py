@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import checks, rules, sketches, suites
+from cartwise.operators import baskets, checks, rules, sketches, suites
 from cartwise.plans import models, profiling, reports, sampling
 from cartwise.plans.pipeline import build_marts, model_row_counts
 from cartwise.session import job_dir
@@ -315,3 +315,17 @@ def sample_users(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(prior, f"{out}/order_products_prior")
     write_table(train, f"{out}/order_products_train")
     return stored
+
+
+# Market baskets ------------------------------------------------------------------------
+
+def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.pair_cooccurrence(load_sources(spark, source_dir).prior)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(load_sources(spark, source_dir).prior)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.association_rules(frequent_itemsets(spark, source_dir))
