@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, checks, rules, sketches, suites
-from cartwise.plans import models, profiling, reports, sampling
+from cartwise.plans import history, models, profiling, reports, sampling
 from cartwise.plans.pipeline import build_marts, model_row_counts
 from cartwise.session import job_dir
 from cartwise.sources.sinks import write_table
-from cartwise.sources.tables import load_sources
+from cartwise.sources.tables import load_sources, read_feed
 
 
 def _marts(spark: SparkSession, source_dir: str, job: str, wanted: tuple[str, ...]):
@@ -329,3 +329,20 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.association_rules(frequent_itemsets(spark, source_dir))
+
+
+# Histories from the event feed ---------------------------------------------------------
+
+def derive_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.derive_order_history(read_feed(spark, source_dir))
+
+
+def derive_reorder_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    return history.derive_reorder_flags(
+        history.derive_order_history(read_feed(spark, source_dir)), s.prior, s.train
+    )
+
+
+def cohort_order_decay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.cohort_order_decay(read_feed(spark, source_dir))
