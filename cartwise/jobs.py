@@ -15,6 +15,7 @@ from cartwise.operators import baskets, checks, rules, sketches, suites
 from cartwise.plans import history, models, profiling, reports, sampling
 from cartwise.plans.pipeline import build_marts, model_row_counts
 from cartwise.session import job_dir
+from cartwise.streaming import feed
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import load_sources, read_feed
 
@@ -346,3 +347,39 @@ def derive_reorder_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_order_decay(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.cohort_order_decay(read_feed(spark, source_dir))
+
+
+# Streams over the order event feed -----------------------------------------------------
+
+def _feed_folders(spark: SparkSession, job: str, source_dir: str) -> feed.StreamFolders:
+    out = job_dir(spark, job, source_dir)
+    return feed.StreamFolders(table=f"{out}/table", checkpoint=f"{out}/checkpoint")
+
+
+def _feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.read_feed_stream(spark, source_dir, file_glob="order_feed.parquet")
+
+
+def stream_order_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    folders = _feed_folders(spark, "stream_order_feed_ingest", source_dir)
+    feed.ingest_orders(_feed_stream(spark, source_dir), folders)
+    return feed.read_ingested(spark, folders.table)
+
+
+def stream_hourly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    folders = _feed_folders(spark, "stream_hourly_order_counts", source_dir)
+    feed.hourly_order_counts(_feed_stream(spark, source_dir), folders)
+    emitted = spark.read.schema(feed.HOURLY_SCHEMA).parquet(folders.table)
+    return feed.close_open_hours(spark, emitted, read_feed(spark, source_dir))
+
+
+def stream_late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    folders = _feed_folders(spark, "stream_late_order_report", source_dir)
+    feed.late_events(_feed_stream(spark, source_dir), folders)
+    return spark.read.parquet(folders.table)
+
+
+def stream_user_activity_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    folders = _feed_folders(spark, "stream_user_activity_state", source_dir)
+    feed.user_activity(_feed_stream(spark, source_dir), folders)
+    return feed.current_user_activity(spark, folders.table)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("cartwise.plans.sql", "cartwise.operators.sql")
+_FOLDERS = ("cartwise.plans.sql", "cartwise.operators.sql", "cartwise.streaming.sql")
 
 
 def statement_names() -> list[str]:
