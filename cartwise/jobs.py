@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, checks, rules, sketches, suites
-from cartwise.plans import history, models, profiling, reports, sampling
+from cartwise.plans import history, models, profiling, publish, reports, sampling
 from cartwise.plans.pipeline import build_marts, model_row_counts
 from cartwise.session import job_dir
 from cartwise.streaming import feed
@@ -383,3 +383,11 @@ def stream_user_activity_state(spark: SparkSession, source_dir: str) -> DataFram
     folders = _feed_folders(spark, "stream_user_activity_state", source_dir)
     feed.user_activity(_feed_stream(spark, source_dir), folders)
     return feed.current_user_activity(spark, folders.table)
+
+
+# Publishing ----------------------------------------------------------------------------
+
+def publish_segment_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    _marts(spark, source_dir, "publish_segment_report_view", ("dim_users",))
+    path = job_dir(spark, "publish_segment_report_view", source_dir) + "/dim_users"
+    return publish.publish_segment_report(spark, path)

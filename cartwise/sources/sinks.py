@@ -17,6 +17,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # Catalog tables and views over this location must see the new files.
+    df.sparkSession.catalog.refreshByPath(path)
     return df.sparkSession.read.parquet(path)
 
 
