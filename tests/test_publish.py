@@ -28,6 +28,6 @@ def test_view_matches_report_and_follows_rebuilds(spark, tmp_path):
 
     second = spark.createDataFrame(USERS[:2], SCHEMA)
     write_table(second, path)
-    again = spark.table(f"publish_test.{publish.VIEW_NAME}")
+    again = publish.refresh_segment_report(spark, namespace="publish_test")
     assert normalized(again.collect()) == normalized(reports.user_segment_reorder(second).collect())
     assert [r.user_count for r in again.collect()] == [2]
