@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, checks, rules, sketches, suites
-from cartwise.plans import history, models, profiling, publish, reports, sampling
+from cartwise.plans import history, models, profiling, publish, reorder_model, reports, sampling
 from cartwise.plans.pipeline import build_marts, model_row_counts
 from cartwise.session import job_dir
 from cartwise.streaming import feed
@@ -391,3 +391,10 @@ def publish_segment_report_view(spark: SparkSession, source_dir: str) -> DataFra
     _marts(spark, source_dir, "publish_segment_report_view", ("dim_users",))
     path = job_dir(spark, "publish_segment_report_view", source_dir) + "/dim_users"
     return publish.publish_segment_report(spark, path)
+
+
+# Reorder prediction ----------------------------------------------------------------------
+
+def reorder_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out users' candidate products, scored by a model fitted on the other users."""
+    return reorder_model.fit_reorder_model(load_sources(spark, source_dir)).held_out
