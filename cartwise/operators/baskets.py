@@ -77,24 +77,27 @@ def pair_cooccurrence(lines: DataFrame, share: Fraction = Fraction(1, 1000)) ->
 
 
 def frequent_itemsets(lines: DataFrame, share: Fraction = Fraction(2, 1000), partitions: int | None = None) -> DataFrame:
-    """Every product set in at least ``share`` of baskets: items (ascending), size, count, support."""
+    """Every product set in at least ``share`` of baskets: items (ascending), size, count, support.
+
+    Every order becomes one FP-growth transaction holding only its frequent
+    products (possibly none), so the transaction count is ``N`` itself.
+    """
+    spark = lines.sparkSession
     n = basket_count(lines)
     least = min_count(n, share)
     items = basket_items(lines)
-    frequent = frequent_products(items, least).select("product_id")
+    frequent = frequent_products(items, least).select("product_id", F.lit(True).alias("_frequent"))
     baskets = (
-        items.join(broadcast_if_small(frequent), "product_id")
+        lines.select("order_id", "product_id")
+        .join(broadcast_if_small(frequent), "product_id", "left")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.array_distinct(F.collect_list(F.when(F.col("_frequent"), F.col("product_id")))).alias("items"))
     )
-    n_nonempty = baskets.count()
-    if n_nonempty == 0:
-        schema = "items array<bigint>, size int, order_count bigint, support double"
-        return lines.sparkSession.createDataFrame([], schema)
-    # FP-growth keeps sets with count >= ceil(minSupport * rows); aim just below the exact bound.
-    fp = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n_nonempty, minConfidence=1.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
+    if n == 0:
+        return spark.createDataFrame([], "items array<bigint>, size int, order_count bigint, support double")
+    # FP-growth keeps sets with count >= ceil(minSupport * N); aim just below the exact bound.
+    fp = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=1.0)
+    fp = fp.setNumPartitions(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     found = fp.fit(baskets).freqItemsets
     return found.where(F.col("freq") >= least).select(
         F.array_sort("items").alias("items"),
