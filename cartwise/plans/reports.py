@@ -269,7 +269,11 @@ def top_reordered_products(dim_products: DataFrame, k: int = 10, min_orders: int
 
 
 def first_reorder_aisle(joined: DataFrame, orders: DataFrame) -> DataFrame:
-    """Aisle of each user's first reordered line, counted over users."""
+    """Aisle of each user's first reordered line, counted over users.
+
+    The per-user minimum runs over numeric fields only; aisle names are
+    attached after the count, from the lines' own (aisle_id, aisle) pairs.
+    """
     pos = F.col("add_to_cart_order")
     lines = (
         _prior(joined)
@@ -281,13 +285,15 @@ def first_reorder_aisle(joined: DataFrame, orders: DataFrame) -> DataFrame:
         F.min(
             F.struct(
                 F.col("order_number"), pos.isNull().alias("_pos_missing"), pos,
-                F.col("product_id"), F.col("aisle_id"), F.col("aisle"),
+                F.col("product_id"), F.col("aisle_id"),
             )
         ).alias("first")
     )
-    return first.groupBy(F.col("first.aisle_id").alias("aisle_id"), F.col("first.aisle").alias("aisle")).agg(
+    per_aisle = first.groupBy(F.col("first.aisle_id").alias("aisle_id")).agg(
         F.count(F.lit(1)).alias("user_count")
     )
+    names = lines.select("aisle_id", "aisle").distinct()
+    return per_aisle.join(names, "aisle_id").select("aisle_id", "aisle", "user_count")
 
 
 def reliable_training_users(dim_users: DataFrame, threshold: int = 10) -> DataFrame:
@@ -297,18 +303,22 @@ def reliable_training_users(dim_users: DataFrame, threshold: int = 10) -> DataFr
 
 
 def top_products_per_department(joined: DataFrame, k: int = 5) -> DataFrame:
-    counts = (
+    """The ``k`` products with most prior lines in each department.
+
+    Counting and ranking use ids only; Spark keeps just the top ``k`` per
+    department in each task before the shuffle.  Names come from the lines
+    after ranking.
+    """
+    counts = _prior(joined).groupBy("department_id", "product_id").agg(F.count(F.lit(1)).alias("line_count"))
+    w = Window.partitionBy("department_id").orderBy(F.desc("line_count"), F.asc("product_id"))
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    names = (
         _prior(joined)
+        .select("department_id", "product_id", "product_name", "department")
+        .distinct()
         .groupBy("department_id", "product_id")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.min("product_name").alias("product_name"),
-            F.min("department").alias("department"),
-        )
+        .agg(F.min("product_name").alias("product_name"), F.min("department").alias("department"))
     )
-    w = Window.partitionBy("department_id").orderBy(F.desc("line_count"), F.asc("product_id"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("department_id", "rank", "department", "product_id", "product_name", "line_count")
+    return top.join(names, ["department_id", "product_id"]).select(
+        "department_id", "rank", "department", "product_id", "product_name", "line_count"
     )
