@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, checks, rules, sketches, suites
-from cartwise.plans import history, models, profiling, publish, reorder_model, reports, sampling
-from cartwise.plans.pipeline import build_marts, model_row_counts
+from cartwise.plans import (
+    history, models, profiling, publish, reorder_model, reports, sampling, testing, validation,
+)
+from cartwise.plans.pipeline import STORED_MODELS, build_marts, model_row_counts
 from cartwise.session import job_dir
 from cartwise.streaming import feed
 from cartwise.sources.sinks import write_table
@@ -66,16 +68,10 @@ def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_marts_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    marts = _marts(spark, source_dir, "build_marts_full_refresh", models_wanted_all())
+    marts = _marts(spark, source_dir, "build_marts_full_refresh", STORED_MODELS)
     return model_row_counts(spark, marts)
 
 
-def models_wanted_all() -> tuple[str, ...]:
-    from cartwise.plans.pipeline import STORED_MODELS
-
-    return STORED_MODELS
-
-
 # Discovery reports -------------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,21 +246,17 @@ def check_staging_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_mart_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = _marts(spark, source_dir, "check_mart_suite", models_wanted_all())
+    m = _marts(spark, source_dir, "check_mart_suite", STORED_MODELS)
     return suites.ordered_report(suites.run_suite(m.stored(), suites.MART_CHECKS))
 
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 61 declared checks, stored as a report; see :func:`cartwise.cli` for the failing exit."""
-    from cartwise.plans.testing import data_test_report
-
-    return data_test_report(spark, load_sources(spark, source_dir), job_dir(spark, "run_data_tests", source_dir))
+    """All 61 declared checks, stored as a report (``python -m cartwise`` exits 1 on a failure)."""
+    return testing.data_test_report(spark, load_sources(spark, source_dir), job_dir(spark, "run_data_tests", source_dir))
 
 
 def validate_and_quarantine_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cartwise.plans.validation import validate_sources
-
-    return validate_sources(load_sources(spark, source_dir), job_dir(spark, "validate_and_quarantine_sources", source_dir))
+    return validation.validate_sources(load_sources(spark, source_dir), job_dir(spark, "validate_and_quarantine_sources", source_dir))
 
 
 # Profiles, cleaning and samples ------------------------------------------------------
