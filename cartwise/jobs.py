@@ -150,38 +150,35 @@ def first_reorder_aisle(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.first_reorder_aisle(models.joined_lines(s), s.orders)
 
 
+def _fct_in_plan(s) -> DataFrame:
+    return models.fct_orders(models.stg_orders(s.orders), models.joined_lines(s))
+
+
 def user_segment_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_segment_reorder(dim_users(spark, source_dir))
+    return reports.user_segment_reorder(models.dim_users(_fct_in_plan(load_sources(spark, source_dir))))
 
 
 def department_reorder_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
-    marts = build_marts(s, job_dir(spark, "department_reorder_by_segment", source_dir), ("dim_users",))
-    return reports.department_reorder_by_segment(marts.joined, s.orders, marts.dim_users)
+    joined = models.joined_lines(s)
+    dim = models.dim_users(models.fct_orders(models.stg_orders(s.orders), joined))
+    return reports.department_reorder_by_segment(joined, s.orders, dim)
 
 
 def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.basket_size_histogram(
-        _marts(spark, source_dir, "basket_size_histogram", ("fct_orders",)).fct_orders
-    )
+    return reports.basket_size_histogram(_fct_in_plan(load_sources(spark, source_dir)))
 
 
 def order_size_by_dow(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.order_size_by_dow(
-        _marts(spark, source_dir, "order_size_by_dow", ("fct_orders",)).fct_orders
-    )
+    return reports.order_size_by_dow(_fct_in_plan(load_sources(spark, source_dir)))
 
 
 def top_reordered_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_reordered_products(
-        _marts(spark, source_dir, "top_reordered_products", ("dim_products",)).dim_products
-    )
+    return reports.top_reordered_products(models.dim_products(_joined(spark, source_dir)))
 
 
 def reliable_training_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.reliable_training_users(
-        _marts(spark, source_dir, "reliable_training_users", ("dim_users",)).dim_users
-    )
+    return reports.reliable_training_users(models.dim_users(_fct_in_plan(load_sources(spark, source_dir))))
 
 
 # Checks --------------------------------------------------------------------------
@@ -289,7 +286,7 @@ def approx_distinct_buyers_by_product(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_order_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    fct = _marts(spark, source_dir, "approx_order_size_quantiles", ("fct_orders",)).fct_orders
+    fct = _fct_in_plan(load_sources(spark, source_dir))
     return sketches.approx_quantiles(
         fct.where(F.col("order_size").isNotNull()), "eval_set", "order_size",
         {"p50": 0.5, "p90": 0.9, "p99": 0.99},
@@ -321,7 +318,11 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.association_rules(frequent_itemsets(spark, source_dir))
+    # The rules read the itemsets three times: store them once instead of mining three times.
+    itemsets = write_table(
+        frequent_itemsets(spark, source_dir), job_dir(spark, "association_rules", source_dir) + "/itemsets"
+    )
+    return baskets.association_rules(itemsets)
 
 
 # Histories from the event feed ---------------------------------------------------------
