@@ -142,12 +142,13 @@ def reorder_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_per_department(_joined(spark, source_dir))
+    s = load_sources(spark, source_dir)
+    return reports.top_products_per_department(models.joined_lines(s), s.products, s.departments)
 
 
 def first_reorder_aisle(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
-    return reports.first_reorder_aisle(models.joined_lines(s), s.orders)
+    return reports.first_reorder_aisle(models.joined_lines(s), s.orders, s.aisles)
 
 
 def _fct_in_plan(s) -> DataFrame:

@@ -268,17 +268,17 @@ def top_reordered_products(dim_products: DataFrame, k: int = 10, min_orders: int
     )
 
 
-def first_reorder_aisle(joined: DataFrame, orders: DataFrame) -> DataFrame:
+def first_reorder_aisle(joined: DataFrame, orders: DataFrame, aisles: DataFrame) -> DataFrame:
     """Aisle of each user's first reordered line, counted over users.
 
     The per-user minimum runs over numeric fields only; aisle names are
-    attached after the count, from the lines' own (aisle_id, aisle) pairs.
+    attached after the count from the aisle lookup the lines were enriched with.
     """
     pos = F.col("add_to_cart_order")
     lines = (
         _prior(joined)
         .where(F.col("reordered") == 1)
-        .select("order_id", "product_id", "add_to_cart_order", "aisle_id", "aisle")
+        .select("order_id", "product_id", "add_to_cart_order", "aisle_id")
         .join(unambiguous_orders(orders), "order_id")
     )
     first = lines.groupBy("user_id").agg(
@@ -292,7 +292,7 @@ def first_reorder_aisle(joined: DataFrame, orders: DataFrame) -> DataFrame:
     per_aisle = first.groupBy(F.col("first.aisle_id").alias("aisle_id")).agg(
         F.count(F.lit(1)).alias("user_count")
     )
-    names = lines.select("aisle_id", "aisle").distinct()
+    names = broadcast_if_small(aisles.select("aisle_id", "aisle"))
     return per_aisle.join(names, "aisle_id").select("aisle_id", "aisle", "user_count")
 
 
@@ -302,23 +302,21 @@ def reliable_training_users(dim_users: DataFrame, threshold: int = 10) -> DataFr
     ).select("user_id", "total_prior_orders", "avg_order_size", "avg_reorder_ratio")
 
 
-def top_products_per_department(joined: DataFrame, k: int = 5) -> DataFrame:
+def top_products_per_department(
+    joined: DataFrame, products: DataFrame, departments: DataFrame, k: int = 5
+) -> DataFrame:
     """The ``k`` products with most prior lines in each department.
 
     Counting and ranking use ids only; Spark keeps just the top ``k`` per
-    department in each task before the shuffle.  Names come from the lines
-    after ranking.
+    department in each task before the shuffle.  Names come from the catalog
+    and the department lookup after ranking.
     """
     counts = _prior(joined).groupBy("department_id", "product_id").agg(F.count(F.lit(1)).alias("line_count"))
     w = Window.partitionBy("department_id").orderBy(F.desc("line_count"), F.asc("product_id"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    names = (
-        _prior(joined)
-        .select("department_id", "product_id", "product_name", "department")
-        .distinct()
-        .groupBy("department_id", "product_id")
-        .agg(F.min("product_name").alias("product_name"), F.min("department").alias("department"))
-    )
-    return top.join(names, ["department_id", "product_id"]).select(
-        "department_id", "rank", "department", "product_id", "product_name", "line_count"
+    product_names = products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
+    return (
+        top.join(broadcast_if_small(product_names), "product_id")
+        .join(broadcast_if_small(departments.select("department_id", "department")), "department_id")
+        .select("department_id", "rank", "department", "product_id", "product_name", "line_count")
     )
