@@ -117,6 +117,11 @@ def user_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_product_history(s.orders, s.prior)
 
 
+def product_repurchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = load_sources(spark, source_dir)
+    return reports.product_repurchase_interval(s.orders, s.prior)
+
+
 def user_order_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_order_cadence(load_sources(spark, source_dir).orders)
 

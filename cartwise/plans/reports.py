@@ -172,19 +172,28 @@ def unambiguous_orders(orders: DataFrame) -> DataFrame:
     return triples.join(single.select("order_id"), "order_id")
 
 
-def user_product_history(orders: DataFrame, prior: DataFrame) -> DataFrame:
-    lines = (
+def _prior_purchases(orders: DataFrame, prior: DataFrame) -> DataFrame:
+    """Distinct (user_id, product_id, order_id, order_number) of prior lines in unambiguous orders."""
+    return (
         prior.where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .join(unambiguous_orders(orders), "order_id")
         .select("user_id", "product_id", "order_id", "order_number")
         .distinct()
     )
-    per_product = lines.groupBy("user_id", "product_id").agg(
+
+
+def _purchases_per_user_product(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("times_bought"),
         F.min("order_number").alias("first_order_number"),
         F.max("order_number").alias("last_order_number"),
     )
+
+
+def user_product_history(orders: DataFrame, prior: DataFrame) -> DataFrame:
+    lines = _prior_purchases(orders, prior)
+    per_product = _purchases_per_user_product(lines)
     per_user = (
         lines.select("user_id", "order_id")
         .distinct()
@@ -197,6 +206,27 @@ def user_product_history(orders: DataFrame, prior: DataFrame) -> DataFrame:
     )
 
 
+def product_repurchase_interval(orders: DataFrame, prior: DataFrame) -> DataFrame:
+    """How often each product is bought again by the same user, and how many orders apart.
+
+    For one user and product bought in orders numbered n1 < ... < nk, the
+    gaps between consecutive purchases sum to nk - n1, so the mean gap over
+    all repurchases of a product is sum(last - first) / sum(times - 1) over
+    its buyers.  Both sums are plain aggregates of the per-pair summary: no
+    window over a user's history, and a popular product is combined map-side.
+    """
+    pairs = _purchases_per_user_product(_prior_purchases(orders, prior))
+    times = F.col("times_bought")
+    span = F.col("last_order_number") - F.col("first_order_number")
+    return pairs.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(times >= 2).alias("repeat_buyers"),
+        round_ratio(F.count_if(times >= 2), F.count(F.lit(1)), 3).alias("repeat_buyer_share"),
+        F.sum(times - 1).alias("repurchases"),
+        round_mean(F.sum(span), F.sum(times - 1), 2).alias("mean_orders_between_purchases"),
+    )
+
+
 def department_reorder_by_segment(joined: DataFrame, orders: DataFrame, dim_users: DataFrame) -> DataFrame:
     segments = user_segments(dim_users).where(F.col("user_segment").isNotNull())
     owners = orders.select("order_id", "user_id").distinct()
