@@ -1,8 +1,9 @@
 """Where jobs keep their stored tables, checkpoints and stream state.
 
 Jobs that store results write below the shared folder the cluster names in
-``spark.checkpoint.dir`` (or, when that is unset, below the catalog's
-warehouse folder ``spark.sql.warehouse.dir``), so every executor can reach the
+``spark.checkpoint.dir`` (or, when that is unset, below the folder given to
+``SparkContext.setCheckpointDir``, or else below the catalog's warehouse
+folder ``spark.sql.warehouse.dir``), so every executor can reach the
 files and a job that is restarted finds its earlier progress.  The folder of a job depends on the
 job name and on the input it reads, never on the run, which is what lets a
 restarted job resume instead of starting over.
@@ -21,7 +22,11 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WAREHOUSE_CONF, None)
+    root = (
+        spark.conf.get(CHECKPOINT_CONF, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(WAREHOUSE_CONF, None)
+    )
     if not root:
         raise RuntimeError(
             f"neither {CHECKPOINT_CONF} nor {WAREHOUSE_CONF} is set: stored tables need a shared folder"
