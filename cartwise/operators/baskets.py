@@ -24,8 +24,18 @@ from cartwise.operators.joins import broadcast_if_small
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) with a non-NULL product."""
-    return lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    """Distinct (order_id, product_id) with a non-NULL product, hash-partitioned by order.
+
+    Repeated lines are rare, so nothing is lost by removing them after the
+    shuffle; partitioning by ``order_id`` (a basket is small, so no order is a
+    hot key) lets the pairing self-join reuse this one shuffle for both sides.
+    """
+    return (
+        lines.where(F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .repartition("order_id")
+        .distinct()
+    )
 
 
 def basket_count(lines: DataFrame) -> int:
