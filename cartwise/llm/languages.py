@@ -66,16 +66,17 @@ def language_profiles(
 ) -> dict[str, list[int]]:
     """Learn a profile for every language that labels at least one row with letters.
 
-    Learns from at most about ``sample`` rows per language, chosen by a hash of
-    the id.  Rows with a null label are ignored.  Only the profiles come to the
+    Learns from about ``sample`` rows per language, or all if there are fewer,
+    chosen by a hash of the id.  Rows with a null label are ignored.  Only the profiles come to the
     driver: ``profile`` numbers for each language.
     """
     rows = labelled.select(
         F.col(lang_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text"), F.xxhash64(id_column).alias("draw")
     ).filter("lang is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    last = rows.select("lang", "draw").withColumn("place", place).filter(F.col("place") <= sample).groupBy("lang").agg(F.max("draw").alias("last"))
-    counts = rows.join(last, "lang").filter("draw <= last").select("lang", "text").mapInArrow(_count, "lang string, code long, n long")
+    # One row per language, like the result; texts stay where they are read.
+    shares = F.broadcast(rows.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share")))
+    chosen = rows.join(shares, "lang").filter(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")).select("lang", "text")
+    counts = chosen.mapInArrow(_count, "lang string, code long, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     top = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).withColumn("rank", rank).filter(F.col("rank") <= profile)
     found = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "code"))).alias("codes"))
