@@ -17,14 +17,14 @@ END_OF_DOCUMENT = 1
 GROUP_PIECES = 100_000
 REMEMBERED_WORDS = 1_000_000
 
-_TO_SPACE = str.maketrans("\t\n\r", "   ")
-
 
 class _WordIds:
     """Token ids of white-space delimited words, as bytes, remembered per worker process.
 
     The vocabulary never joins characters across white space, so a text's ids
-    are its words' ids in a row, and each distinct word is encoded once.
+    are its words' ids in a row, and each distinct word is encoded once.  It
+    ignores case and ends a token between a letter and a comma or full stop,
+    so "Word," costs no more than a look at "word".
     """
 
     _by_file: dict[str, "_WordIds"] = {}
@@ -34,6 +34,9 @@ class _WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     @classmethod
     def of(cls, path: str) -> "_WordIds":
@@ -41,15 +44,53 @@ class _WordIds:
             cls._by_file[path] = cls(path)
         return cls._by_file[path]
 
+    @staticmethod
+    def _split(text: str) -> list[bytes]:
+        raw = text.encode()
+        # Capitals stay where a combining mark may follow, or a special token's name would appear.
+        return (raw if b"\xcc" in raw or b"<|" in raw else raw.lower()).split()
+
+    @staticmethod
+    def _stem(word: bytes) -> bytes:
+        """The word without its last comma or full stop, if that follows a Latin letter."""
+        if word[-1:] in (b",", b".") and len(word) > 1:
+            last = word[:-1].decode()[-1]
+            if last < "\u0250" and last.isalpha():
+                return word[:-1]
+        return word
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words that are not known yet.
+
+        Words of letters alone end with their only word-final token, so they
+        are encoded many at a time, as one text, and cut apart there.
+        """
+        texts = [word.decode() for word in words]
+        plain = [i for i, text in enumerate(texts) if text.isalpha()]
+        joined = [" ".join([texts[i] for i in plain[at : at + 1000]]) for at in range(0, len(plain), 1000)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(joined, add_special_tokens=False))])
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) == len(plain):
+            raw, start = ids.tobytes(), 0
+            for i, end in zip(plain, ends.tolist()):
+                self.known[words[i]] = raw[start:end]
+                start = end
+        rest = [i for i, word in enumerate(words) if word not in self.known]
+        for i, found in zip(rest, self.tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)):
+            self.known[words[i]] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        # Only characters that the vocabulary's pattern takes as white space as well.
-        split = [text.translate(_TO_SPACE).split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        """Ids of each text, as little-endian unsigned 32-bit."""
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        split = [self._split(text) for text in texts]
+        new = {word: self._stem(word) for word in set().union(*split).difference(known)}
+        self._learn(list({stem for stem in new.values() if stem not in known} | ({b",", b"."} - known.keys())))
+        for word, stem in new.items():
+            if word != stem:
+                known[word] = known[stem] + known[word[-1:]]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
