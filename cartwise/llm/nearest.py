@@ -136,18 +136,22 @@ def _cells(batches: Iterator[pa.RecordBatch], hashing: Hashing, tables: int, pro
             for table in range(tables):
                 near = hashing.nearness(vectors, table, stored_side)
                 best = np.argpartition(-near, probes - 1, axis=1)[:, :probes].ravel() if probes < near.shape[1] else np.tile(np.arange(near.shape[1]), len(near))
+                of = np.repeat(np.arange(len(near)), probes)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(best * tables + table, pa.int64()),
-                    *(rows.column(c).take(pa.array(np.repeat(np.arange(len(near)), probes))) for c in ("id", "vector")),
-                ], ["cell", "id", "vector"])
+                    pa.array(best * tables + table, pa.int64()), pa.array(best == near.argmax(axis=1)[of]),
+                    *(rows.column(c).take(pa.array(of)) for c in ("id", "vector")),
+                ], ["cell", "nearest", "id", "vector"])
 
 
 def _rank_cell(stored_rows: pa.Table, queries: pa.Table, size: int, k: int) -> pa.Table:
+    """The ``k`` nearest rows of a cell for each of its queries, without those below the query's ``least``."""
     out = [pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
     if stored_rows.num_rows and queries.num_rows:
         ids, asked = stored_rows.column("id").to_numpy(), queries.column("id").to_numpy()
         read = lambda t: _read(t.column("vector"), size)
+        least = queries.column("least").to_numpy()
         for q, rows, score in _exact_top(read(queries), asked, ids, read(stored_rows), k):
+            rows, score = rows[score >= least[q]], score[score >= least[q]]
             out.append(pa.table({"query_id": pa.array([asked[q]] * len(rows), pa.int64()), "id": pa.array(ids[rows]), "score": pa.array(score)}))
     return pa.concat_tables(out)
 
@@ -192,23 +196,33 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     indexed = rows.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("id", "vector")
 
-    kind = "cell long, id long, vector binary"
-    indexed = indexed.mapInArrow(lambda b: _cells(b, hashing, tables, 1, True), kind)
+    kind = "cell long, nearest boolean, id long, vector binary"
+    indexed = indexed.mapInArrow(lambda b: _cells(b, hashing, tables, 1, True), kind).select("cell", "id", "vector")
     blocks = indexed.groupBy("cell").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
     indexed = indexed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    indexed = indexed.select("cell", "block", "id", "vector").groupBy("cell", "block")
     asked = queries.mapInArrow(lambda b: _cells(b, hashing, tables, probes, False), kind)
     asked = asked.join(blocks, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
-    columns = ["cell", "block", "id", "vector"]
-    found = indexed.select(*columns).groupBy("cell", "block").cogroup(asked.select(*columns).groupBy("cell", "block")).applyInArrow(
-        lambda a, b: _rank_cell(a, b, size, k), "query_id long, id long, score double"
-    )
-    # A neighbour met in several tables has the same score each time, and so one rank.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    found = found.withColumn("rank", rank).filter(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
+    def ranked(queries: DataFrame) -> DataFrame:
+        queries = queries.select("cell", "block", "id", "vector", "least").groupBy("cell", "block")
+        return indexed.cogroup(queries).applyInArrow(lambda a, b: _rank_cell(a, b, size, k), "query_id long, id long, score double")
+
+    # The nearest cell of each table comes first; what it yields sets a limit
+    # below which the other cells need not report anything.
+    first = _best(ranked(asked.filter("nearest").withColumn("least", F.lit(float("-inf")))), k)
+    limits = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("limit"))
+    others = asked.filter("not nearest").join(limits, "id", "left").withColumn("least", F.coalesce("limit", F.lit(float("-inf"))))
+    found = _best(first.drop("rank").union(ranked(others)), k)
     return found.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Rank each query's finds; one met in several tables has the same score each time, and so one rank."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
+
+
 def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column("v")
