@@ -70,7 +70,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
                 cells[:, i] = least & np.uint64(2**BITS - 1)
                 band = keys[:, i // ROWS]
                 band[:] = mix(band * np.uint64(BASE) + least + np.uint64(i))
-            packed = np.packbits(np.unpackbits(cells[:, :, None], axis=2, bitorder="little", count=BITS).reshape(len(some), -1), axis=1)
+            packed = np.packbits(np.unpackbits(cells[:, :, None], axis=2, bitorder="little", count=BITS).reshape(len(some), BITS * len(_SEEDS)), axis=1)
             sums = [np.add.reduceat(mix(sets ^ np.uint64(salt)), starts) if len(some) else starts for salt in (1, 2)]
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.view(np.int64).ravel())
             spread = lambda values: pa.array(values).take(pa.array(np.where(size > 0, np.cumsum(size > 0) - 1, -1), mask=size == 0))
