@@ -15,6 +15,7 @@ from cartwise.llm.stored import stored
 SEQUENCE = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 100_000
+NEIGHBOURS, ROUNDS = 20, 20  # of the search by exchanges
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -181,31 +182,30 @@ def _give(source: list[int], other: list[int], room: int, lengths: list[int]) ->
 def pack(lengths: list[int], size: int) -> list[list[int]]:
     """Place pieces into few sequences of ``size`` tokens; returns the pieces of each.
 
-    Best fit gives the start.  Then the emptiest sequence gives tokens to the
-    fuller ones for as long as any exchange allows; every exchange raises the
-    sum of squared fills.  When it is empty it is dropped and the next one
-    follows, until one can't be emptied or no smaller number is possible.
+    Best fit gives the start.  While more sequences are in use than the tokens
+    need, underfull ones exchange pieces: each takes what it can from up to
+    ``NEIGHBOURS`` emptier ones.  Every exchange raises the sum of squared
+    fills, so free places gather in few sequences until some are empty.  The
+    search ends when no exchange is left, or after ``ROUNDS`` rounds.
     """
     bins = _best_fit(lengths, size)
     fill = [sum(lengths[p] for p in own) for own in bins]
     least = -(-sum(lengths) // size)
-    order = sorted((b for b in range(len(bins)) if fill[b] < size), key=fill.__getitem__, reverse=True)
-    dropped = 0
-    while order and len(bins) - dropped > least:
-        source = order.pop()
-        moved = True
-        while moved and bins[source]:
-            moved = False
-            for other in order:
-                if fill[other] < size and bins[source]:
+    for _ in range(ROUNDS):
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=fill.__getitem__, reverse=True)
+        if sum(f > 0 for f in fill) <= least:
+            break
+        moved = 0
+        for at, other in enumerate(order):
+            # The emptiest have the most to give; the next ones offer other lengths.
+            for source in (order[at + 1 :][-NEIGHBOURS // 2 :] + order[at + 1 : at + 1 + NEIGHBOURS // 2]):
+                if 0 < fill[source] <= fill[other] < size:
                     n = _give(bins[source], bins[other], size - fill[other], lengths)
                     fill[other] += n
                     fill[source] -= n
-                    moved |= n > 0
-        if bins[source]:
+                    moved += n
+        if not moved:
             break
-        dropped += 1
-        order = sorted((b for b in order if fill[b] < size), key=fill.__getitem__, reverse=True)
     return [own for own in bins if own]
 
 
