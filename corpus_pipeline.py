@@ -13,7 +13,8 @@ from cartwise.llm.queries import pack_documents
 from cartwise.llm.stored import stored
 from cartwise.sources.tables import table_path
 
-ROW = "row_of_stage"
+# Names for columns that exist only within a stage, unlike any in the documents.
+ROW, COPIES = "row_of_stage", "copies_in_stage"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +47,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     from it make up whole copies, to the nearest.  Documents without words are
     never taken.
     """
-    copies = mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("id")).agg(
-        F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies")
-    ).filter("copies > 0")
-    chosen = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return chosen.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*(docs[c] for c in docs.columns))
+    copies = mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias(ROW)).agg(
+        F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias(COPIES)
+    ).filter(F.col(COPIES) > 0)
+    chosen = docs.join(copies, docs["doc_id"].eqNullSafe(copies[ROW]))
+    return chosen.withColumn(ROW, F.explode(F.sequence(F.lit(1), COPIES))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
