@@ -1,12 +1,12 @@
 """Keep the order fact and user dimension current by merging batches.
 
-A stored table is partitioned into hash buckets of its key.  Merging a batch
-rewrites only the buckets the batch touches: their current rows, minus the
-keys in the batch, plus the batch's rows.  The new bucket contents are first
-written to a staging folder (a table cannot be overwritten while it is being
-read), then swapped in with a dynamic partition overwrite.  Merging the same
-batch again rewrites the same rows, so it changes nothing; a merge stopped
-part way is completed by running it again.
+A stored table is partitioned by ranges of the user id and by merge number.
+New data brings new users with new ids, so a batch touches few ranges.  A merge
+reads those ranges, writes them anew under its own number, and then adds one
+entry per range to the table's log.  Readers take, for each range, the rows of
+the last merge in the log.  Files of earlier merges are never touched, so a
+merge stopped at any point leaves the table as it was and can be run again.
+They may be deleted once no reader uses them.
 
 The user dimension is recomputed only for users that appear in a batch, from
 all of their orders in the stored fact table.
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from cartwise.plans import models
 from cartwise.sources.tables import Sources
 
-BUCKET_COLUMN = "_bucket"
-# Hash buckets of a merged table; a batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+RANGE, MERGE = "_range", "_merge"
+# User ids that share a partition: some tens of millions of order rows at most.
+USERS_PER_RANGE = 1_000_000
 
 
 def _stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -35,33 +35,41 @@ def _stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _current(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+    """Rows of each range's last merge; the log has one small row per range and merge."""
+    last = log.groupBy(RANGE).agg(F.max(MERGE).alias(MERGE))
+    return spark.read.parquet(f"{table}/rows").join(F.broadcast(last), [RANGE, MERGE], "left_semi")
+
+
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET_COLUMN)
+    return _current(spark, table, spark.read.parquet(f"{table}/log")).drop(RANGE, MERGE)
 
 
-def upsert(updates: DataFrame, table: str, key: str, staging: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Insert or replace the rows of ``updates`` in ``table``, one row per ``key``."""
+def write_ranges(updates: DataFrame, table: str, key: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> DataFrame:
+    """Write the touched ranges with ``updates`` merged in; return the log entries that make them current."""
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    updates.withColumn(BUCKET_COLUMN, bucket).write.mode("overwrite").parquet(f"{staging}/updates")
+    updates.withColumn(RANGE, F.floor(F.col("user_id") / users_per_range)).write.mode("overwrite").parquet(f"{staging}/updates")
     fresh = spark.read.parquet(f"{staging}/updates")
-    current = _stored_or_none(spark, table)
-    if current is None:
-        fresh.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(table)
-        return
-    # At most `buckets` rows: a bounded broadcast.
-    touched = F.broadcast(fresh.select(BUCKET_COLUMN).distinct())
-    kept = current.join(touched, BUCKET_COLUMN, "left_semi").join(fresh.select(key), key, "left_anti")
-    kept.unionByName(fresh.select(*current.columns)).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(
-        f"{staging}/buckets"
-    )
-    (
-        spark.read.parquet(f"{staging}/buckets")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(table)
-    )
+    # A batch's users lie close together, so these are a few numbers.
+    touched = [row[RANGE] for row in fresh.select(RANGE).distinct().collect()]
+    log, rows, number = _stored_or_none(spark, f"{table}/log"), fresh, 0
+    if log is not None:
+        number = (log.agg(F.max(MERGE)).first()[0] or 0) + 1
+        current = _current(spark, table, log).where(F.col(RANGE).isin(touched))
+        rows = current.drop(MERGE).join(fresh.select(key), key, "left_anti").unionByName(fresh)
+    rows.withColumn(MERGE, F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        RANGE, MERGE
+    ).parquet(f"{table}/rows")
+    return spark.createDataFrame([(r, number) for r in touched], f"{RANGE} long, {MERGE} int")
+
+
+def upsert(updates: DataFrame, table: str, key: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> None:
+    """Insert or replace the rows of ``updates`` in ``table``, one row per ``key``.
+
+    ``updates`` has a ``user_id``, and a key never moves to another user.
+    """
+    entries = write_ranges(updates, table, key, staging, users_per_range)
+    entries.coalesce(1).write.mode("append").parquet(f"{table}/log")
 
 
 def one_row_per_order(orders: DataFrame) -> DataFrame:
@@ -76,15 +84,17 @@ def batch_fact_rows(batch: Sources) -> DataFrame:
     return models.fct_orders(orders, models.joined_lines(batch))
 
 
-def merge_orders(batch: Sources, fct_table: str, staging: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    upsert(batch_fact_rows(batch), fct_table, "order_id", staging, buckets)
+def merge_orders(batch: Sources, fct_table: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> None:
+    upsert(batch_fact_rows(batch), fct_table, "order_id", staging, users_per_range)
 
 
 def refresh_users(
     spark: SparkSession, users: DataFrame, fct_table: str, dim_table: str, staging: str,
-    buckets: int = DEFAULT_BUCKETS,
+    users_per_range: int = USERS_PER_RANGE,
 ) -> None:
-    """Recompute the dimension rows of ``users`` from the stored fact table and upsert them."""
+    """Recompute the dimension rows of ``users`` from their ranges of the stored fact table and upsert them."""
     touched = users.select("user_id").distinct()
-    facts = read_merged(spark, fct_table).join(touched, "user_id", "left_semi")
-    upsert(models.dim_users(facts), dim_table, "user_id", staging, buckets)
+    ranges = [r[0] for r in touched.select(F.floor(F.col("user_id") / users_per_range)).distinct().collect()]
+    facts = _current(spark, fct_table, spark.read.parquet(f"{fct_table}/log")).where(F.col(RANGE).isin(ranges))
+    facts = facts.drop(RANGE, MERGE).join(touched, "user_id", "left_semi")
+    upsert(models.dim_users(facts), dim_table, "user_id", staging, users_per_range)
