@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.plans import models
-from cartwise.sources.sinks import expose_view, write_table
+from cartwise.sources.sinks import ensure_namespace, expose_view, register_stored_table, write_table
 from cartwise.sources.tables import Sources
 
 STORED_MODELS = ("int_order_products_joined", "fct_orders", "dim_products", "dim_users")
@@ -46,8 +46,13 @@ def build_marts(
     out_dir: str,
     models_wanted: tuple[str, ...] = STORED_MODELS,
     expose_staging: bool = True,
+    namespace: str | None = None,
 ) -> Marts:
-    """Build the stored models named in ``models_wanted`` (with what they need) under ``out_dir``."""
+    """Build the stored models named in ``models_wanted`` (with what they need) under ``out_dir``.
+
+    With a ``namespace``, which is created if it does not exist, the marts are
+    catalog tables there.
+    """
     wanted = set(models_wanted)
     if "dim_users" in wanted:
         wanted.add("fct_orders")
@@ -69,6 +74,12 @@ def build_marts(
         dimp = write_table(models.dim_products(joined), f"{out_dir}/dim_products")
     if "dim_users" in wanted:
         dimu = write_table(models.dim_users(fct), f"{out_dir}/dim_users")
+    if namespace:
+        spark = joined.sparkSession
+        ensure_namespace(spark, namespace)
+        for name, mart in (("fct_orders", fct), ("dim_products", dimp), ("dim_users", dimu)):
+            if mart is not None:
+                register_stored_table(spark, f"{namespace}.{name}", f"{out_dir}/{name}")
     return Marts(stg, joined, fct, dimp, dimu)
 
 

@@ -2,9 +2,8 @@
 
 The stored user mart is registered as a catalog table at its location, and the
 view is defined over that table, so rebuilding the mart in place changes what
-the view returns without redefining it.  Other sessions see a rebuilt mart at
-once; the session that rebuilt it calls :func:`refresh_segment_report`, which
-drops the file listing Spark cached for the table.  The view is SQL text because Spark
+the view returns without redefining it: writing a stored table refreshes the
+catalog table over it.  The view is SQL text because Spark
 keeps persistent views as SQL; it applies the same segments and the same
 exact half-up rounding as :func:`cartwise.plans.reports.user_segment_reorder`.
 """
@@ -47,12 +46,6 @@ SELECT user_segment, user_count,
 FROM g"""
 
 
-def refresh_segment_report(spark: SparkSession, namespace: str = "cartwise") -> DataFrame:
-    """Re-read the stored user mart behind the view after a rebuild; return the view's rows."""
-    spark.catalog.refreshTable(f"{namespace}.dim_users")
-    return spark.table(f"{namespace}.{VIEW_NAME}")
-
-
 def publish_segment_report(spark: SparkSession, dim_users_path: str, namespace: str = "cartwise") -> DataFrame:
     """Register the stored user mart, (re)create the view, and return the view's rows."""
     ensure_namespace(spark, namespace)

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Catalog tables that this process has defined over stored files, by location.
+_registered: dict[str, str] = {}
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table, read back."""
     writer = df.write.mode("overwrite").option("compression", "zstd")
@@ -19,6 +23,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     # Catalog tables and views over this location must see the new files.
     df.sparkSession.catalog.refreshByPath(path)
+    table = _registered.get(path)
+    if table and df.sparkSession.catalog.tableExists(table):
+        df.sparkSession.catalog.refreshTable(table)
     return df.sparkSession.read.parquet(path)
 
 
@@ -42,6 +49,7 @@ def register_stored_table(spark: SparkSession, qualified_name: str, path: str) -
     """Point a catalog table at stored Parquet files, replacing an earlier definition."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
     spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{path}'")
+    _registered[path] = qualified_name
 
 
 def publish_view(spark: SparkSession, qualified_name: str, select_sql: str) -> DataFrame:
