@@ -14,25 +14,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import BATCH_TABLES, SCHEMAS
 
 
 def read_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One CSV export of ``table``, checked against its header and schema."""
-    return (
-        spark.read.schema(SCHEMAS[table])
-        .option("header", True)
-        .option("enforceSchema", False)
+    """One CSV export of ``table``, checked against its schema, with the header of every file compared exactly.
+
+    Only text can hold a line break, so exports of numbers alone are split over several tasks.
+    """
+    schema = SCHEMAS[table]
+    reader = (
+        spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", any(isinstance(f.dataType, StringType) for f in schema))
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    for file in spark.read.text(path).inputFiles():
+        found = reader.csv(file).columns  # reads the first line only
+        if found != schema.names:
+            raise ValueError(f"{file}: header {found} differs from {schema.names}")
+    return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
 def load_source_csv(spark: SparkSession, csv_paths: dict[str, str], raw_dir: str) -> DataFrame:

@@ -41,3 +41,18 @@ def test_unparsable_row_fails(spark, tmp_path):
 def test_missing_file_fails(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_csv_export(spark, str(tmp_path / "none.csv"), "aisles").collect()
+
+
+def test_header_in_another_case_fails_in_any_file(spark, tmp_path):
+    folder = tmp_path / "aisles"
+    folder.mkdir()
+    _write(folder / "a.csv", "aisle_id,aisle\n1,x\n")
+    assert read_csv_export(spark, str(folder), "aisles").count() == 1
+    _write(folder / "b.csv", "AISLE_ID,Aisle\n2,y\n")
+    with pytest.raises(ValueError):
+        read_csv_export(spark, str(folder), "aisles")
+
+
+def test_exports_of_numbers_are_split(spark, tmp_path):
+    path = _write(tmp_path / "lines.csv", "order_id,product_id,add_to_cart_order,reordered\n" + "1,2,3,0\n" * 2_000_000)
+    assert read_csv_export(spark, path, "order_products_prior").rdd.getNumPartitions() > 1
