@@ -68,7 +68,8 @@ def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_marts_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    marts = _marts(spark, source_dir, "build_marts_full_refresh", STORED_MODELS)
+    out_dir = job_dir(spark, "build_marts_full_refresh", source_dir)
+    marts = build_marts(load_sources(spark, source_dir), out_dir, STORED_MODELS, namespace="cartwise_marts")
     return model_row_counts(spark, marts)
 
 
@@ -396,4 +397,6 @@ def publish_segment_report_view(spark: SparkSession, source_dir: str) -> DataFra
 
 def reorder_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out users' candidate products, scored by a model fitted on the other users."""
-    return reorder_model.fit_reorder_model(load_sources(spark, source_dir)).held_out
+    return reorder_model.fit_reorder_model(
+        load_sources(spark, source_dir), job_dir(spark, "reorder_prediction_model", source_dir)
+    ).held_out

@@ -20,7 +20,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.joins import broadcast_if_small
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def pair_cooccurrence(lines: DataFrame, share: Fraction = Fraction(1, 1000)) ->
     least = min_count(n, share)
     items = basket_items(lines)
     frequent = frequent_products(items, least)
-    kept = items.join(broadcast_if_small(frequent.select("product_id")), "product_id")
+    kept = items.join(frequent.select("product_id"), "product_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
@@ -99,7 +98,7 @@ def frequent_itemsets(lines: DataFrame, share: Fraction = Fraction(2, 1000), par
     frequent = frequent_products(items, least).select("product_id", F.lit(True).alias("_frequent"))
     baskets = (
         lines.select("order_id", "product_id")
-        .join(broadcast_if_small(frequent), "product_id", "left")
+        .join(frequent, "product_id", "left")
         .groupBy("order_id")
         .agg(F.array_distinct(F.collect_list(F.when(F.col("_frequent"), F.col("product_id")))).alias("items"))
     )
@@ -117,14 +116,18 @@ def frequent_itemsets(lines: DataFrame, share: Fraction = Fraction(2, 1000), par
     )
 
 
-def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataFrame:
-    """Rules A -> c for each frequent S (size >= 2) and c in S, with A = S without c."""
-    sets = itemsets.select("items", "support")
+def association_rules(itemsets: DataFrame, min_confidence: Fraction = Fraction(1, 5)) -> DataFrame:
+    """Rules A -> c for each frequent S (size >= 2) and c in S, with A = S without c.
+
+    Confidence is compared in whole basket counts, so a rule exactly at the threshold stays.
+    """
     candidates = itemsets.where(F.col("size") >= 2).select(
-        F.col("items").alias("s_items"), F.col("support").alias("s_support"),
+        F.col("items").alias("s_items"), F.col("support").alias("s_support"), F.col("order_count").alias("s_count"),
         F.explode("items").alias("consequent"),
     ).withColumn("antecedent", F.array_remove("s_items", F.col("consequent")))
-    antecedents = sets.select(F.col("items").alias("antecedent"), F.col("support").alias("a_support"))
+    antecedents = itemsets.select(
+        F.col("items").alias("antecedent"), F.col("support").alias("a_support"), F.col("order_count").alias("a_count")
+    )
     singles = itemsets.where(F.col("size") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("support").alias("c_support")
     )
@@ -132,9 +135,9 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataF
     return (
         candidates.join(antecedents, "antecedent")
         .join(singles, "consequent")
+        .where(F.col("s_count") * min_confidence.denominator >= F.col("a_count") * min_confidence.numerator)
         .select(
             "antecedent", "consequent", F.col("s_support").alias("support"),
             confidence.alias("confidence"), (confidence / F.col("c_support")).alias("lift"),
         )
-        .where(F.col("confidence") >= min_confidence)
     )

@@ -8,9 +8,8 @@ Rules, the first failing one naming the reason:
 * ``repeat``: each extra copy of an identical row; one copy stays valid.
 
 The rules are decided once per distinct row version (all columns, NULLs equal),
-so a version repeated many times is handled by a combinable aggregate.  Each
-input row then learns its version's verdict through a join, and the one kept
-copy of a repeated valid row is the copy with the smallest row id.
+so a version repeated many times is handled by a combinable aggregate.  Copies
+are identical, so each version is then written out as often as it occurred.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.joins import null_safe_on
-
 
 @dataclass(frozen=True)
 class RowRules:
@@ -61,27 +58,17 @@ def _has_null(columns: list[str], rules: RowRules) -> Column:
 def classify_rows(df: DataFrame, rules: RowRules) -> DataFrame:
     """Every input row with ``reason`` (NULL for a valid row)."""
     columns = df.columns
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
-    versions = rows.groupBy(*columns).agg(
-        F.count(F.lit(1)).alias("_copies"), F.min("_rid").alias("_keeper")
-    )
+    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     per_key = versions.groupBy(*rules.key).agg(F.count(F.lit(1)).alias("_versions"))
     bad = F.coalesce(F.expr(rules.bad_value), F.lit(False)) if rules.bad_value else F.lit(False)
-    verdict = (
-        versions.join(per_key, list(rules.key), "left")
-        .withColumn(
-            "_reason",
-            F.when(_has_null(columns, rules), "null")
-            .when(bad, "bad_value")
-            .when(F.col("_versions") > 1, "key_conflict"),
-        )
-        .select(*columns, "_keeper", "_reason")
-    )
-    joined = rows.alias("r").join(verdict.alias("v"), null_safe_on(rows, verdict, columns))
-    reason = F.coalesce(
-        F.col("v._reason"), F.when(F.col("r._rid") != F.col("v._keeper"), F.lit("repeat"))
+    judged = versions.join(per_key, list(rules.key), "left").withColumn(
+        "_reason",
+        F.when(_has_null(columns, rules), "null")
+        .when(bad, "bad_value")
+        .when(F.col("_versions") > 1, "key_conflict"),
     )
-    return joined.select(*[F.col(f"r.{c}").alias(c) for c in columns], reason.alias("reason"))
+    copies = judged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return copies.select(*columns, F.coalesce("_reason", F.when(F.col("_copy") > 1, F.lit("repeat"))).alias("reason"))
 
 
 def split_valid(df: DataFrame, rules: RowRules) -> tuple[DataFrame, DataFrame]:

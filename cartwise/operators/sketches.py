@@ -1,9 +1,9 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
 All three are mergeable summaries, so each map task summarises its own rows
-and only the summaries are shuffled: HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles, and for
-heavy hitters a two-pass plan whose first pass keeps only candidates.
+and only the summaries are shuffled: HyperLogLog sketches for distinct counts, the
+Greenwald-Khanna summary behind ``percentile_approx`` for quantiles, and plain
+counts per key for heavy hitters.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of HyperLogLog++: a 5% error is five deviations.
-DISTINCT_RSD = 0.01
+# Binary logarithm of a full sketch's size: the standard error is about 0.8%.
+# A sketch of few values stays small.
+DISTINCT_LOG_SIZE = 14
 # Rank accuracy of percentile_approx is 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_by(df: DataFrame, key: str, value: str, out: str, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct non-NULL ``value`` per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, log_size)).alias(out))
 
 
 def approx_quantiles(

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import round_mean, round_ratio, to_units
-from cartwise.operators.joins import broadcast_if_small
 from cartwise.sources.tables import Sources
 
 ORDER_COLUMNS = [
@@ -71,11 +70,11 @@ def int_order_products_joined(
     """
     catalog = (
         products.where(F.col("product_id").isNotNull())
-        .join(broadcast_if_small(aisles), "aisle_id")
-        .join(broadcast_if_small(departments), "department_id")
+        .join(aisles, "aisle_id")
+        .join(departments, "department_id")
         .select("product_id", "product_name", "aisle_id", "aisle", "department_id", "department")
     )
-    return lines.join(broadcast_if_small(catalog), "product_id").select(*JOINED_COLUMNS)
+    return lines.join(catalog, "product_id").select(*JOINED_COLUMNS)
 
 
 def fct_orders(orders: DataFrame, joined: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions import round_mean, round_ratio, rounded_avg, scaled_rounded_avg
-from cartwise.operators.joins import broadcast_if_small
 from cartwise.sources.tables import REPORT_NAMES, Sources
 
 # Tenure segments by number of prior orders: (label, lowest, highest or None), inclusive.
@@ -92,9 +91,9 @@ def gap_null_profile(orders: DataFrame, lowest: int = 10) -> DataFrame:
 def department_reorder_rate(prior: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
     """Reorder rate per department name, straight from the raw tables (no aisle join)."""
     catalog = products.select("product_id", "department_id").join(
-        broadcast_if_small(departments.select("department_id", "department")), "department_id"
+        departments.select("department_id", "department"), "department_id"
     )
-    lines = prior.select("product_id", "reordered").join(broadcast_if_small(catalog), "product_id")
+    lines = prior.select("product_id", "reordered").join(catalog, "product_id")
     return _reorder_counts(lines, "department").orderBy(F.desc("reorder_rate"), "department")
 
 
@@ -322,7 +321,7 @@ def first_reorder_aisle(joined: DataFrame, orders: DataFrame, aisles: DataFrame)
     per_aisle = first.groupBy(F.col("first.aisle_id").alias("aisle_id")).agg(
         F.count(F.lit(1)).alias("user_count")
     )
-    names = broadcast_if_small(aisles.select("aisle_id", "aisle"))
+    names = aisles.select("aisle_id", "aisle")
     return per_aisle.join(names, "aisle_id").select("aisle_id", "aisle", "user_count")
 
 
@@ -346,7 +345,7 @@ def top_products_per_department(
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     product_names = products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     return (
-        top.join(broadcast_if_small(product_names), "product_id")
-        .join(broadcast_if_small(departments.select("department_id", "department")), "department_id")
+        top.join(product_names, "product_id")
+        .join(departments.select("department_id", "department"), "department_id")
         .select("department_id", "rank", "department", "product_id", "product_name", "line_count")
     )

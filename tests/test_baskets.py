@@ -79,7 +79,7 @@ def test_pairs_and_rules_small(spark):
     for (a, b), r in pairs.items():
         sa, sb = sets[frozenset([a])] / n, sets[frozenset([b])] / n
         assert r["lift"] == pytest.approx((r["pair_orders"] / n) / (sa * sb))
-    rules = baskets.association_rules(baskets.frequent_itemsets(df, share), 0.2).collect()
+    rules = baskets.association_rules(baskets.frequent_itemsets(df, share)).collect()
     want = set()
     for s, c in sets.items():
         if len(s) < 2:
@@ -99,3 +99,11 @@ def test_itemsets_on_prior_lines(spark, data_root):
     _, want = python_itemsets(lines, share)
     got = baskets.frequent_itemsets(spark.read.parquet(path), share).collect()
     assert {frozenset(r["items"]): r["order_count"] for r in got} == want
+
+
+def test_rule_exactly_at_the_threshold_stays(spark):
+    # Made-up baskets: product 2 is in exactly one of the five baskets that hold product 1, of 50 in all.
+    lines = [(i, 1) for i in range(5)] + [(0, 2)] + [(i, 3) for i in range(5, 50)]
+    df = spark.createDataFrame(lines, "order_id long, product_id long")
+    rules = baskets.association_rules(baskets.frequent_itemsets(df, Fraction(1, 50))).collect()
+    assert {(tuple(r.antecedent), r.consequent) for r in rules} == {((1,), 2), ((2,), 1)}
