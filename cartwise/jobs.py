@@ -349,6 +349,17 @@ def cohort_order_decay(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.cohort_order_decay(read_feed(spark, source_dir))
 
 
+def order_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely a customer is to order again within so many days, by how many orders they have placed."""
+    return history.order_return_curve(read_feed(spark, source_dir))
+
+
+def check_orders_against_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that the order table and the event feed do not agree on, with what differs."""
+    derived = history.derive_order_history(read_feed(spark, source_dir))
+    return history.orders_against_feed(load_sources(spark, source_dir).orders, derived)
+
+
 # Streams over the order event feed -----------------------------------------------------
 
 def _feed_folders(spark: SparkSession, job: str, source_dir: str) -> feed.StreamFolders:
@@ -369,10 +380,19 @@ def stream_order_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_hourly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = _feed_folders(spark, "stream_hourly_order_counts", source_dir)
     feed.hourly_order_counts(_feed_stream(spark, source_dir), folders)
-    emitted = spark.read.schema(feed.HOURLY_SCHEMA).parquet(folders.table)
+    emitted = spark.read.schema(feed.hourly_schema()).parquet(folders.table)
     return feed.close_open_hours(spark, emitted, read_feed(spark, source_dir))
 
 
+def stream_hourly_order_counts_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per placement hour and channel; a NULL channel is one of its own."""
+    by = ("channel",)
+    folders = _feed_folders(spark, "stream_hourly_order_counts_by_channel", source_dir)
+    feed.hourly_order_counts(_feed_stream(spark, source_dir), folders, by)
+    emitted = spark.read.schema(feed.hourly_schema(by)).parquet(folders.table)
+    return feed.close_open_hours(spark, emitted, read_feed(spark, source_dir), by)
+
+
 def stream_late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = _feed_folders(spark, "stream_late_order_report", source_dir)
     feed.late_events(_feed_stream(spark, source_dir), folders)
@@ -393,6 +413,12 @@ def publish_segment_report_view(spark: SparkSession, source_dir: str) -> DataFra
     return publish.publish_segment_report(spark, path)
 
 
+def publish_validated_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marts built from valid source rows; those whose checks all pass become the published tables."""
+    out_dir = job_dir(spark, "publish_validated_marts", source_dir)
+    return validation.publish_validated_marts(load_sources(spark, source_dir), out_dir, "cartwise_published")
+
+
 # Reorder prediction ----------------------------------------------------------------------
 
 def reorder_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,3 +426,10 @@ def reorder_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return reorder_model.fit_reorder_model(
         load_sources(spark, source_dir), job_dir(spark, "reorder_prediction_model", source_dir)
     ).held_out
+
+
+def reorder_prediction_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each product a test user has bought before is in their next basket."""
+    return reorder_model.score_test_users(
+        load_sources(spark, source_dir), job_dir(spark, "reorder_prediction_scores", source_dir)
+    )

@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.operators import suites
 from cartwise.operators.quarantine import SOURCE_RULES, classify_rows
-from cartwise.sources.sinks import write_table
+from cartwise.plans.pipeline import build_marts
+from cartwise.sources.sinks import ensure_namespace, register_stored_table, write_table
 from cartwise.sources.tables import Sources
 
 
@@ -39,3 +41,32 @@ def validate_sources(sources: Sources, out_dir: str) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), "valid_rows", "quarantined_rows")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def publish_validated_marts(sources: Sources, out_dir: str, namespace: str) -> DataFrame:
+    """Build the marts from valid source rows and publish those whose declared checks all pass.
+
+    Quarantined rows are stored with their reason.  A mart that fails a check
+    keeps its earlier published contents; the user mart, which is built from
+    the order mart, also needs that one to pass.  Published marts are tables in
+    ``namespace``, which is created if it does not exist.  Returns one row per
+    mart: ``model_name``, ``row_count``, ``failed_checks`` and ``published``.
+    """
+    valid = {}
+    for name, df in sources.by_file_name().items():
+        stored = validate_table(df, name, f"{out_dir}/validated")
+        valid[name] = stored.where(F.col("status") == "valid").select(*df.columns)
+    built = build_marts(Sources.from_frames(valid), f"{out_dir}/built", expose_staging=False).stored()
+    verdicts = suites.run_suite(built, suites.MART_CHECKS).where("not passed").groupBy("model").count()
+    failed = {row["model"]: row["count"] for row in verdicts.collect()}
+    spark = next(iter(built.values())).sparkSession
+    ensure_namespace(spark, namespace)
+    report = []
+    for name in ("fct_orders", "dim_products", "dim_users"):
+        passes = not failed.get(name) and not (name == "dim_users" and failed.get("fct_orders"))
+        if passes:
+            path = f"{out_dir}/published/{name}"
+            write_table(built[name], path)
+            register_stored_table(spark, f"{namespace}.{name}", path)
+        report.append((name, built[name].count(), failed.get(name, 0), passes))
+    return spark.createDataFrame(report, "model_name string, row_count long, failed_checks long, published boolean")
