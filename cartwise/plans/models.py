@@ -66,15 +66,16 @@ def int_order_products_joined(
     """Lines with product name, aisle and department; unmatched lines drop out.
 
     Inner joins on single keys.  A product listed twice doubles its lines, as
-    the catalog says it should; NULL keys never match.
+    the catalog says it should; NULL keys never match.  Each lookup is joined to
+    the lines by itself: Spark knows the size of a stored table, but guesses
+    that of a join of tables far too high to broadcast it.
     """
-    catalog = (
-        products.where(F.col("product_id").isNotNull())
+    return (
+        lines.join(products, "product_id")
         .join(aisles, "aisle_id")
         .join(departments, "department_id")
-        .select("product_id", "product_name", "aisle_id", "aisle", "department_id", "department")
+        .select(*JOINED_COLUMNS)
     )
-    return lines.join(catalog, "product_id").select(*JOINED_COLUMNS)
 
 
 def fct_orders(orders: DataFrame, joined: DataFrame) -> DataFrame:

@@ -90,10 +90,11 @@ def gap_null_profile(orders: DataFrame, lowest: int = 10) -> DataFrame:
 
 def department_reorder_rate(prior: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
     """Reorder rate per department name, straight from the raw tables (no aisle join)."""
-    catalog = products.select("product_id", "department_id").join(
-        departments.select("department_id", "department"), "department_id"
+    lines = (
+        prior.select("product_id", "reordered")
+        .join(products.select("product_id", "department_id"), "product_id")
+        .join(departments.select("department_id", "department"), "department_id")
     )
-    lines = prior.select("product_id", "reordered").join(catalog, "product_id")
     return _reorder_counts(lines, "department").orderBy(F.desc("reorder_rate"), "department")
 
 
