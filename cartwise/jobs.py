@@ -433,3 +433,10 @@ def reorder_prediction_scores(spark: SparkSession, source_dir: str) -> DataFrame
     return reorder_model.score_test_users(
         load_sources(spark, source_dir), job_dir(spark, "reorder_prediction_scores", source_dir)
     )
+
+
+def reorder_predictability_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well reorders can be predicted for users the model has not seen, by how long they have been customers."""
+    s = load_sources(spark, source_dir)
+    scored = reorder_model.score_unseen(s, job_dir(spark, "reorder_predictability_by_segment", source_dir))
+    return reorder_model.ranking_by_segment(scored, reports.user_segments(models.dim_users(_fct_in_plan(s))))
