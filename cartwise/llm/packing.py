@@ -53,10 +53,14 @@ class _WordIds:
 
     @staticmethod
     def _stem(word: bytes) -> bytes:
-        """The word without its last comma or full stop, if that follows a Latin letter."""
+        """The word without its last comma or full stop, if that follows a Latin letter.
+
+        A letter whose lower case ends in a combining mark, like the dotted
+        capital I, does not count: the mark shares a token with what follows.
+        """
         if word[-1:] in (b",", b".") and len(word) > 1:
             last = word[:-1].decode()[-1]
-            if last < "\u0250" and last.isalpha():
+            if last < "\u0250" and last.lower().isalpha():
                 return word[:-1]
         return word
 

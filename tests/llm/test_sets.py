@@ -57,7 +57,7 @@ def test_pieces_rebuild_every_document(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    texts = [" ".join(rows.words(i, 30 * i)) for i in range(12)] + [None, "", "A\x1cb, C.. d\x85e J̌ x.,", "<|endoftext|> <|ENDOFTEXT|>", "ΣΑΣ, don't I'LL"]
+    texts = [" ".join(rows.words(i, 30 * i)) for i in range(12)] + [None, "", "A\x1cb, C.. d\x85e J̌ x.,", "<|endoftext|> <|ENDOFTEXT|>", "ΣΑΣ, don't I'LL", "İ. İ, Iİx."]
     got = defaultdict(bytes)
     for r in sorted(token_pieces(rows.table(spark, texts), path, length=50).collect(), key=lambda r: (r.doc_id, r.piece)):
         assert len(got[r.doc_id]) == 4 * r.start and 0 < len(r.ids) <= 200
