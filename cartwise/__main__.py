@@ -2,7 +2,8 @@
 
     python -m cartwise <job> <source folder> [--rows N] [--out PATH]
 
-Prints the first rows of the result, or writes it as Parquet to ``--out``.
+Prints the first rows of the result, or writes it as Parquet to ``--out``,
+a folder that must not exist yet.
 ``run_data_tests`` exits with status 1 when any check fails, after the whole
 report has been stored and printed.
 """
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cartwise-{args.job}").getOrCreate()
     result = job(spark, args.source)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     if args.job == "run_data_tests":

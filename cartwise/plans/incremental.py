@@ -14,6 +14,8 @@ all of their orders in the stored fact table.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +50,9 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 def write_ranges(updates: DataFrame, table: str, key: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> DataFrame:
     """Write the touched ranges with ``updates`` merged in; return the log entries that make them current."""
     spark = updates.sparkSession
-    updates.withColumn(RANGE, F.floor(F.col("user_id") / users_per_range)).write.mode("overwrite").parquet(f"{staging}/updates")
-    fresh = spark.read.parquet(f"{staging}/updates")
+    updates_path = f"{staging}/updates-{uuid4().hex}"
+    updates.withColumn(RANGE, F.floor(F.col("user_id") / users_per_range)).write.parquet(updates_path)
+    fresh = spark.read.parquet(updates_path)
     # A batch's users lie close together, so these are a few numbers.
     touched = [row[RANGE] for row in fresh.select(RANGE).distinct().collect()]
     log, rows, number = _stored_or_none(spark, f"{table}/log"), fresh, 0

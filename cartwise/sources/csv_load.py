@@ -55,10 +55,9 @@ def load_source_csv(spark: SparkSession, csv_paths: dict[str, str], raw_dir: str
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV export in the same dialect the loader reads."""
+    """Write ``df`` as a CSV export in the dialect the loader reads; ``path`` must not exist yet."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
