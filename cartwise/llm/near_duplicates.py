@@ -29,9 +29,9 @@ from cartwise.llm.stored import stored
 from cartwise.llm.words import BASE, Words, hash_words, mix, slices
 
 SHINGLE = 5
-BANDS, ROWS = 24, 6  # a pair at 0.85 shares no band with a chance of about 1 in 90,000
+BANDS, ROWS = 32, 5  # a pair at 0.8 shares no band with a chance of about 1 in 300,000
 BITS = 2
-MARGIN = 0.2  # five standard deviations of the estimate at 0.85
+MARGIN = 0.2  # five standard deviations of the estimate at 0.8
 CLUSTER_SHINGLES = 4_000_000
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -129,7 +129,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    percent: int = 85,
+    percent: int = 80,
     shingle: int = SHINGLE,
     cluster_shingles: int = CLUSTER_SHINGLES,
 ) -> DataFrame:

@@ -54,8 +54,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Group of near-duplicates of every document."""
-    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    """Group of near-duplicates of every document, linked at an overlap of 85 per cent or more."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), percent=85)
 
 
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose word shingles overlap by 85 per cent or more."""
+    """Keep one document of each group whose word shingles overlap by 80 per cent or more."""
     others = near_duplicate_groups(docs).filter("not kept")
     return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from cartwise.llm.components import connected_components
 from cartwise.llm.exact_duplicates import exact_duplicate_groups
 from cartwise.llm.near_duplicates import near_duplicate_groups
@@ -49,20 +51,22 @@ def similar_texts():
         for place in (7 * i % 200, (7 * i + 90) % 200)[: 1 + i % 2]:
             changed[place] = f"new{i}"
         texts.append(" ".join(changed))
+    texts.append(" ".join("far" if i % 50 == 20 else word for i, word in enumerate(hub)))  # shares 81 per cent with the hub
     return texts + [" ".join(hub), " ".join(hub).upper(), " ".join(hub[:150]), "one two", "One  TWO", "one", "", None, "É b", "é b"]
 
 
-def test_near_duplicate_groups_are_exact(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_groups_are_exact(spark, percent):
     texts = similar_texts()
     sets = [shingles(t) for t in texts]
     head = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     head[i] = min(head[i], head[j])
     for limit in (4_000_000, 500):  # whole clusters, and clusters cut into blocks
-        got = {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(rows.table(spark, texts), cluster_shingles=limit).collect()}
+        got = {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(rows.table(spark, texts), percent=percent, cluster_shingles=limit).collect()}
         assert got == {i: (len(s), head[i], head[i] == i) for i, s in enumerate(sets)}
 
 

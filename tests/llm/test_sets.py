@@ -129,6 +129,13 @@ def test_few_and_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), lambda i: i % 20 == 0).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = rows.words(1, 200)
+    changed = lambda step: " ".join("new" if i % step == 20 else word for i, word in enumerate(words))
+    docs = rows.table(spark, [" ".join(words), changed(50), changed(33)])  # 81 and 73 per cent of the first one's shingles
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
 def test_pipeline_stages(spark):
     docs = rows.odd(spark).unionByName(rows.table(spark, [" ".join(rows.words(i, 40 + i)) for i in range(30)], first=100).withColumn("lang", F.lit("en")))
     sizes = []
