@@ -4,9 +4,10 @@ The standard library's parser streams a page's events into blocks of text.
 Each block counts as a line with a text-to-tag ratio: characters per tag.  The
 ratios are smoothed with a Gaussian, so a short paragraph between long ones
 counts as content, and a threshold splits the lines into two clusters.  The
-smallest section that holds nearly all text of the upper cluster is the
-content region.  All its blocks are kept, short ones too, except those that
-the page itself marks as something other than the article.
+content region is the article element that holds nearly all text of the upper
+cluster, else the smallest section that holds all of it, widened to the content
+container around it.  All its blocks are kept, short ones too, except those
+that the page itself marks as something other than the article.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPREAD = 1.5  # of the Gaussian, in lines
-SHARE = 0.8  # of the content cluster's text that the chosen section must hold
+SHARE = 0.8  # of the content cluster's text that an article element must hold to be the region
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SECTIONS = frozenset("article body div main section table tbody td".split())
@@ -42,6 +43,7 @@ OTHER_WORDS = frozenset(
     " popup promo promoted promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe"
     " subscription toolbar widget".split()
 )
+CONTAINER_WORDS = frozenset("article content entry main post story".split())
 PAGE_HEAD = frozenset("header masthead".split())  # these belong to the article when they lie inside it
 # An element that may be left unclosed ends at these later starts.
 ENDS = {
@@ -62,7 +64,8 @@ class _Page(HTMLParser):
     """Collects a page's blocks.
 
     ``open`` holds each open element's name, innermost section and whether it is
-    marked as other; ``sections`` holds each section's name and the one around it.
+    marked as other; ``sections`` holds each section's name and the one around it,
+    and ``containers`` the sections that the page names as holding its content.
     """
 
     def __init__(self) -> None:
@@ -70,6 +73,7 @@ class _Page(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []
         self.names: Counter[str] = Counter()
         self.sections: list[tuple[str, int]] = []
+        self.containers: set[int] = set()
         self.blocks = [_Block(-1, False)]
 
     def _around(self) -> tuple[int, bool]:
@@ -79,6 +83,10 @@ class _Page(HTMLParser):
         self.names.subtract(name for name, _, _ in self.open[i:])
         del self.open[i:]
 
+    @staticmethod
+    def _words(attrs: list[tuple[str, str | None]]) -> set[str]:
+        return set(re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+
     def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         given = {k: v or "" for k, v in attrs}
         words = set(re.findall("[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
@@ -106,6 +114,8 @@ class _Page(HTMLParser):
             if tag in SECTIONS:
                 self.sections.append((tag, section))
                 section = len(self.sections) - 1
+                if tag == "main" or tag != "body" and self._words(attrs) & CONTAINER_WORDS:
+                    self.containers.add(section)
             self.open.append((tag, section, other or self._marked(tag, attrs)))
             self.names[tag] += 1
         if tag in BLOCKS or tag in OTHER_ELEMENTS:
@@ -130,27 +140,27 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i, 0)
 
 
-def _content_region(sections: list[tuple[str, int]], blocks: list[_Block], sizes: np.ndarray) -> list[bool]:
+def _content_region(sections: list[tuple[str, int]], containers: set[int], blocks: list[_Block], sizes: np.ndarray) -> list[bool]:
     """For every section whether it lies in the content region; the last entry is for text outside all sections."""
     ratio = np.where([b.other for b in blocks], 0, sizes / np.array([b.tags for b in blocks]))
     reach = int(3 * SPREAD)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
     smooth = np.convolve(np.pad(ratio, reach, "edge"), kernel / kernel.sum(), "valid")
     content = (smooth >= smooth.std()) & (ratio > 0)
-    size, count = [0] * (len(sections) + 1), [0] * (len(sections) + 1)
+    size = [0] * (len(sections) + 1)
     for i in np.flatnonzero(content).tolist():
         size[blocks[i].section] += int(sizes[i])
-        count[blocks[i].section] += 1
     for i in range(len(sections) - 1, -1, -1):  # a section is numbered after the one around it
         size[sections[i][1]] += size[i]
-        count[sections[i][1]] += count[i]
-    named = ("article", "main")
-    enough = [i for i, (name, _) in enumerate(sections) if size[i] >= max(1, SHARE * size[-1]) and (count[i] > 1 or name in named)]
-    region = at = enough[-1] if enough else -1
-    while at >= 0:
-        if sections[at][0] == "article":
-            region = at
-        at = sections[at][1]
+    articles = [i for i, (name, _) in enumerate(sections) if name == "article" and size[i] >= max(1, SHARE * size[-1])]
+    if articles:
+        region = articles[0]
+    else:
+        region = at = max((i for i in range(len(sections)) if size[i] == size[-1] > 0), default=-1)
+        while at >= 0:
+            if at in containers:
+                region = at
+            at = sections[at][1]
     inside = [region < 0] * (len(sections) + 1)
     for i, (_, around) in enumerate(sections):
         inside[i] = i == region or inside[around]
@@ -166,7 +176,7 @@ def main_text(html: str | None) -> str:
     found = [(b, text) for b, text in found if text]
     if not found:
         return ""
-    inside = _content_region(page.sections, [b for b, _ in found], np.array([len(text) for _, text in found]))
+    inside = _content_region(page.sections, page.containers, [b for b, _ in found], np.array([len(text) for _, text in found]))
     return "\n".join(text for b, text in found if inside[b.section] and not b.other)
 
 

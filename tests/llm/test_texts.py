@@ -54,6 +54,13 @@ def test_article_text(page):
     assert main_text(page) == ARTICLE
 
 
+def test_text_beside_the_longest_section_stays():
+    lines = [f"Paragraph {i} runs on for a good while, as they do." for i in range(10)]
+    long, short = ("".join(f"<p>{line}</p>" for line in part) for part in (lines[:8], lines[8:]))
+    assert main_text(f"<main><h1>Title</h1><div>{long}</div><div>{short}</div></main>") == "\n".join(["Title", *lines])
+    assert main_text(f"<div id='content'><h1>Title</h1><table><tr><td>{long}</td></tr></table>{short}</div>") == "\n".join(["Title", *lines])
+
+
 def test_odd_pages(spark):
     assert main_text("plain &lt;b&gt; text") == "plain <b> text"
     assert main_text("<![bad<p>x" + "<div>" * 20_000) != "never"
