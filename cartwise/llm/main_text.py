@@ -7,7 +7,8 @@ counts as content, and a threshold splits the lines into two clusters.  The
 content region is the article element that holds nearly all text of the upper
 cluster, else the smallest section that holds all of it, widened to the content
 container around it.  All its blocks are kept, short ones too, except those
-that the page itself marks as something other than the article.
+that the page itself marks as something other than the article.  A mark around
+most of the page's text is a page wrapper's and does not count.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ BLOCKS = SECTIONS | frozenset(
     "address aside blockquote center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr li menu nav ol p pre summary tfoot th thead tr ul".split()
 )
+DENSE = 10  # characters per tag from which a block weighs in when marks are judged
+# Elements whose text is never part of a page's prose, whatever they hold.
+NEVER_TEXT = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
 # Elements, roles and words in class or id that mark what is not part of an article.
-OTHER_ELEMENTS = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
-)
+OTHER_ELEMENTS = NEVER_TEXT | frozenset("aside dialog footer form menu nav".split())
 OTHER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 OTHER_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -55,29 +57,32 @@ ENDS = {
 @dataclass
 class _Block:
     section: int  # innermost section around it, -1 for none
-    other: bool
+    mark: int  # innermost mark around it, -1 for none
     text: list[str] = field(default_factory=list)
     tags: int = 1
+    other: bool = False
 
 
 class _Page(HTMLParser):
     """Collects a page's blocks.
 
-    ``open`` holds each open element's name, innermost section and whether it is
-    marked as other; ``sections`` holds each section's name and the one around it,
+    ``open`` holds each open element's name, innermost section and innermost mark;
+    ``marks`` holds for each mark the one around it and whether it always counts; ``sections`` holds each section's name and the one around it,
     and ``containers`` the sections that the page names as holding its content.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, int]] = []
         self.names: Counter[str] = Counter()
         self.sections: list[tuple[str, int]] = []
         self.containers: set[int] = set()
-        self.blocks = [_Block(-1, False)]
+        self.marks: list[tuple[int, bool]] = []
+        self.wrappers: set[int] = {-1}  # marks that do not count
+        self.blocks = [_Block(-1, -1)]
 
-    def _around(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (-1, False)
+    def _around(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (-1, -1)
 
     def _close(self, i: int) -> None:
         self.names.subtract(name for name, _, _ in self.open[i:])
@@ -101,6 +106,30 @@ class _Page(HTMLParser):
             or bool(words & OTHER_WORDS) and tag not in ("body", "html", "article", "main")
         )
 
+    def _ignore(self, mark: int) -> None:
+        """Let a mark and those around it not count, except where an element never holds prose."""
+        while mark not in self.wrappers and not self.marks[mark][1]:
+            self.wrappers.add(mark)
+            mark = self.marks[mark][0]
+
+    def judge_marks(self) -> None:
+        """Decide which blocks are other than the article.
+
+        If one mark has more dense text of its own, outside the marks within
+        it, than all that is unmarked, it is on a wrapper around the article.
+        """
+        own: Counter[int] = Counter()
+        for block in self.blocks:
+            size = len(" ".join("".join(block.text).split()))
+            if size >= DENSE * block.tags and not (block.mark >= 0 and self.marks[block.mark][1]):
+                own[-1 if block.mark in self.wrappers else block.mark] += size
+        if own:
+            most = max(own, key=own.__getitem__)
+            if own[most] > own[-1]:
+                self._ignore(most)
+        for block in self.blocks:
+            block.other = block.mark not in self.wrappers
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if any(self.names[name] and tag in ends for name, ends in ENDS.items()):
             for i in range(len(self.open) - 1, -1, -1):
@@ -110,13 +139,18 @@ class _Page(HTMLParser):
                 if name in ENDS or name in SECTIONS:
                     break
         if tag not in VOID:
-            section, other = self._around()
+            section, mark = self._around()
             if tag in SECTIONS:
                 self.sections.append((tag, section))
                 section = len(self.sections) - 1
                 if tag == "main" or tag != "body" and self._words(attrs) & CONTAINER_WORDS:
                     self.containers.add(section)
-            self.open.append((tag, section, other or self._marked(tag, attrs)))
+            if tag == "main":
+                self._ignore(mark)
+            if not (mark >= 0 and self.marks[mark][1]) and self._marked(tag, attrs):
+                self.marks.append((mark, tag in NEVER_TEXT))
+                mark = len(self.marks) - 1
+            self.open.append((tag, section, mark))
             self.names[tag] += 1
         if tag in BLOCKS or tag in OTHER_ELEMENTS:
             self.blocks.append(_Block(*self._around()))
@@ -172,6 +206,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    page.judge_marks()
     found = [(b, " ".join("".join(b.text).split())) for b in page.blocks]
     found = [(b, text) for b, text in found if text]
     if not found:

@@ -61,6 +61,14 @@ def test_text_beside_the_longest_section_stays():
     assert main_text(f"<div id='content'><h1>Title</h1><table><tr><td>{long}</td></tr></table>{short}</div>") == "\n".join(["Title", *lines])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='fixed-header'", "form id='aspnetForm'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_marks_on_a_page_wrapper_do_not_count(wrapper, inner):
+    sidebar = "<div class='sidebar'><p>Read more of this in another long article.</p></div>"
+    page = f"<body><{wrapper}><nav><a>Home</a></nav><{inner}>{BODY}</{inner}>{sidebar}</{wrapper.split()[0]}><footer>Foot</footer></body>"
+    assert main_text(page) == ARTICLE
+
+
 def test_odd_pages(spark):
     assert main_text("plain &lt;b&gt; text") == "plain <b> text"
     assert main_text("<![bad<p>x" + "<div>" * 20_000) != "never"
