@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import chat, exact_duplicates, languages, main_text, mixing, near_duplicates, nearest, packing, personal_data, repeated_passages
+from cartwise.llm.similar_vectors import similar_vector_groups
 from cartwise.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -98,3 +99,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, searched among all."""
     found = nearest.nearest_neighbours(_table(spark, folder, "embeddings"), lambda vec_id: vec_id % 20 == 0)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of similar vectors of every embedding, linked within its label."""
+    return similar_vector_groups(_table(spark, folder, "embeddings"))

@@ -5,11 +5,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwise.llm import components
 from cartwise.llm.components import connected_components
 from cartwise.llm.exact_duplicates import exact_duplicate_groups
 from cartwise.llm.near_duplicates import near_duplicate_groups
 from cartwise.llm.repeated_passages import cut_repeated_passages
+from cartwise.llm.stored import stored
 from tests.llm import rows
 
 
@@ -37,6 +40,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 1 for i in range(1, 41)} | {50: 50, 60: 50}
 
 
+def test_chains_in_order_take_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df: written.append(0) or stored(df))
+    chain = spark.range(1, 1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = connected_components(chain).agg(F.count("*"), F.max("component")).first()
+    assert tuple(got) == (1000, 1)
+    assert len(written) <= 2 + 2 * 12  # two tables a round
+
+
 def shingles(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
