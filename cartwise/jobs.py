@@ -321,7 +321,8 @@ def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.frequent_itemsets(load_sources(spark, source_dir).prior)
+    stored = job_dir(spark, "frequent_itemsets", source_dir) + "/baskets"
+    return baskets.frequent_itemsets(load_sources(spark, source_dir).prior, stored_at=stored)
 
 
 def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,9 +409,9 @@ def stream_user_activity_state(spark: SparkSession, source_dir: str) -> DataFram
 # Publishing ----------------------------------------------------------------------------
 
 def publish_segment_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    _marts(spark, source_dir, "publish_segment_report_view", ("dim_users",))
-    path = job_dir(spark, "publish_segment_report_view", source_dir) + "/dim_users"
-    return publish.publish_segment_report(spark, path)
+    out_dir = job_dir(spark, "publish_segment_report_view", source_dir)
+    build_marts(load_sources(spark, source_dir), out_dir, ("dim_users",), namespace="cartwise")
+    return publish.publish_segment_report(spark, "cartwise")
 
 
 def publish_validated_marts(spark: SparkSession, source_dir: str) -> DataFrame:

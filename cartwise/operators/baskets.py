@@ -8,8 +8,8 @@ never through a rounded floating-point product.
 Pairs use one round of Apriori: products below the threshold cannot be in a
 frequent pair, so only frequent products are paired within each basket, and
 the pair counts are combined on the map side before the shuffle.  Itemsets of
-every size come from Spark's parallel FP-growth over baskets already reduced
-to frequent products, and rules are derived from the itemsets by joins.
+every size come from Spark's parallel FP-growth, which drops infrequent products
+before it shuffles, and rules are derived from the itemsets by joins.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.sources.sinks import write_table
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -85,23 +86,22 @@ def pair_cooccurrence(lines: DataFrame, share: Fraction = Fraction(1, 1000)) ->
     )
 
 
-def frequent_itemsets(lines: DataFrame, share: Fraction = Fraction(2, 1000), partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(
+    lines: DataFrame, share: Fraction = Fraction(2, 1000), partitions: int | None = None, stored_at: str | None = None
+) -> DataFrame:
     """Every product set in at least ``share`` of baskets: items (ascending), size, count, support.
 
-    Every order becomes one FP-growth transaction holding only its frequent
-    products (possibly none), so the transaction count is ``N`` itself.
+    Every order is one FP-growth transaction, also one without products, so the
+    transaction count is ``N`` itself.  Mining passes over the baskets several
+    times: with a path in ``stored_at`` they are written there first, so the lines
+    are read and shuffled once.
     """
     spark = lines.sparkSession
-    n = basket_count(lines)
+    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")).select("items")
+    if stored_at:
+        baskets = write_table(baskets, stored_at)
+    n = baskets.count()
     least = min_count(n, share)
-    items = basket_items(lines)
-    frequent = frequent_products(items, least).select("product_id", F.lit(True).alias("_frequent"))
-    baskets = (
-        lines.select("order_id", "product_id")
-        .join(frequent, "product_id", "left")
-        .groupBy("order_id")
-        .agg(F.array_distinct(F.collect_list(F.when(F.col("_frequent"), F.col("product_id")))).alias("items"))
-    )
     if n == 0:
         return spark.createDataFrame([], "items array<bigint>, size int, order_count bigint, support double")
     # FP-growth keeps sets with count >= ceil(minSupport * N); aim just below the exact bound.

@@ -1,12 +1,9 @@
 """Keep the order fact and user dimension current by merging batches.
 
-A stored table is partitioned by ranges of the user id and by merge number.
-New data brings new users with new ids, so a batch touches few ranges.  A merge
-reads those ranges, writes them anew under its own number, and then adds one
-entry per range to the table's log.  Readers take, for each range, the rows of
-the last merge in the log.  Files of earlier merges are never touched, so a
-merge stopped at any point leaves the table as it was and can be run again.
-They may be deleted once no reader uses them.
+A merged table has one partition per batch.  Merging a batch writes its rows as
+that partition; merging it again replaces the partition whole, so a merge that
+was stopped is simply run once more.  Readers take each key's row from the
+newest batch that holds it.
 
 The user dimension is recomputed only for users that appear in a batch, from
 all of their orders in the stored fact table.
@@ -14,65 +11,27 @@ all of their orders in the stored fact table.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.plans import models
 from cartwise.sources.tables import Sources
 
-RANGE, MERGE = "_range", "_merge"
-# User ids that share a partition: some tens of millions of order rows at most.
-USERS_PER_RANGE = 1_000_000
-
-
-def _stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _current(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
-    """Rows of each range's last merge; the log has one small row per range and merge."""
-    last = log.groupBy(RANGE).agg(F.max(MERGE).alias(MERGE))
-    return spark.read.parquet(f"{table}/rows").join(F.broadcast(last), [RANGE, MERGE], "left_semi")
+BATCH = "batch"
 
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    return _current(spark, table, spark.read.parquet(f"{table}/log")).drop(RANGE, MERGE)
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """Make ``rows`` the contents of one batch; later batches have higher numbers."""
+    rows.withColumn(BATCH, F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BATCH
+    ).parquet(table)
 
 
-def write_ranges(updates: DataFrame, table: str, key: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> DataFrame:
-    """Write the touched ranges with ``updates`` merged in; return the log entries that make them current."""
-    spark = updates.sparkSession
-    updates_path = f"{staging}/updates-{uuid4().hex}"
-    updates.withColumn(RANGE, F.floor(F.col("user_id") / users_per_range)).write.parquet(updates_path)
-    fresh = spark.read.parquet(updates_path)
-    # A batch's users lie close together, so these are a few numbers.
-    touched = [row[RANGE] for row in fresh.select(RANGE).distinct().collect()]
-    log, rows, number = _stored_or_none(spark, f"{table}/log"), fresh, 0
-    if log is not None:
-        number = (log.agg(F.max(MERGE)).first()[0] or 0) + 1
-        current = _current(spark, table, log).where(F.col(RANGE).isin(touched))
-        rows = current.drop(MERGE).join(fresh.select(key), key, "left_anti").unionByName(fresh)
-    rows.withColumn(MERGE, F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        RANGE, MERGE
-    ).parquet(f"{table}/rows")
-    return spark.createDataFrame([(r, number) for r in touched], f"{RANGE} long, {MERGE} int")
-
-
-def upsert(updates: DataFrame, table: str, key: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> None:
-    """Insert or replace the rows of ``updates`` in ``table``, one row per ``key``.
-
-    ``updates`` has a ``user_id``, and a key never moves to another user.
-    """
-    entries = write_ranges(updates, table, key, staging, users_per_range)
-    entries.coalesce(1).write.mode("append").parquet(f"{table}/log")
+def read_merged(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """One row per ``key``: that of the newest batch."""
+    rows = spark.read.parquet(table)
+    columns = [c for c in rows.columns if c != BATCH]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), BATCH).alias("newest")).select("newest.*")
 
 
 def one_row_per_order(orders: DataFrame) -> DataFrame:
@@ -81,23 +40,14 @@ def one_row_per_order(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(F.min(F.struct(*cols)).alias("o")).select("o.*")
 
 
-def batch_fact_rows(batch: Sources) -> DataFrame:
-    """Order fact rows of one batch (orders, their lines, the complete catalog)."""
-    orders = one_row_per_order(models.stg_orders(batch.orders))
-    return models.fct_orders(orders, models.joined_lines(batch))
-
-
-def merge_orders(batch: Sources, fct_table: str, staging: str, users_per_range: int = USERS_PER_RANGE) -> None:
-    upsert(batch_fact_rows(batch), fct_table, "order_id", staging, users_per_range)
+def merge_orders(orders_and_lines: Sources, fct_table: str, batch: int) -> None:
+    """Merge a batch of orders with their lines; the catalog must be complete."""
+    orders = one_row_per_order(models.stg_orders(orders_and_lines.orders))
+    write_batch(models.fct_orders(orders, models.joined_lines(orders_and_lines)), fct_table, batch)
 
 
-def refresh_users(
-    spark: SparkSession, users: DataFrame, fct_table: str, dim_table: str, staging: str,
-    users_per_range: int = USERS_PER_RANGE,
-) -> None:
-    """Recompute the dimension rows of ``users`` from their ranges of the stored fact table and upsert them."""
+def merge_users(users: DataFrame, fct_table: str, dim_table: str, batch: int) -> None:
+    """Recompute the dimension rows of the batch's ``users`` from all of their merged orders."""
+    facts = read_merged(users.sparkSession, fct_table, "order_id")
     touched = users.select("user_id").distinct()
-    ranges = [r[0] for r in touched.select(F.floor(F.col("user_id") / users_per_range)).distinct().collect()]
-    facts = _current(spark, fct_table, spark.read.parquet(f"{fct_table}/log")).where(F.col(RANGE).isin(ranges))
-    facts = facts.drop(RANGE, MERGE).join(touched, "user_id", "left_semi")
-    upsert(models.dim_users(facts), dim_table, "user_id", staging, users_per_range)
+    write_batch(models.dim_users(facts.join(touched, "user_id", "left_semi")), dim_table, batch)

@@ -5,6 +5,7 @@ table, written once and read back by both line consumers, then the order and
 product marts, then the user mart from the stored order mart.  Each stored
 table is replaced in full, so a second run over the same input stores the
 same rows, and a run stopped part way is repaired by running it again.
+Published marts get a new version instead, which takes over once it is complete.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.plans import models
-from cartwise.sources.sinks import ensure_namespace, expose_view, register_stored_table, write_table
+from cartwise.sources.sinks import ensure_namespace, expose_view, publish_table, write_table
 from cartwise.sources.tables import Sources
 
 STORED_MODELS = ("int_order_products_joined", "fct_orders", "dim_products", "dim_users")
@@ -51,7 +52,7 @@ def build_marts(
     """Build the stored models named in ``models_wanted`` (with what they need) under ``out_dir``.
 
     With a ``namespace``, which is created if it does not exist, the marts are
-    catalog tables there.
+    published there: each build adds a version, and sessions see the newest.
     """
     wanted = set(models_wanted)
     if "dim_users" in wanted:
@@ -67,19 +68,21 @@ def build_marts(
         f"{out_dir}/int_order_products_joined",
         partition_by=["source_label"],
     ).select(*models.JOINED_COLUMNS)
+    if namespace:
+        ensure_namespace(joined.sparkSession, namespace)
+
+    def store(mart: DataFrame, name: str) -> DataFrame:
+        if namespace:
+            return publish_table(mart, namespace, name, f"{out_dir}/{name}")
+        return write_table(mart, f"{out_dir}/{name}")
+
     fct = dimp = dimu = None
     if "fct_orders" in wanted:
-        fct = write_table(models.fct_orders(stg["stg_orders"], joined), f"{out_dir}/fct_orders")
+        fct = store(models.fct_orders(stg["stg_orders"], joined), "fct_orders")
     if "dim_products" in wanted:
-        dimp = write_table(models.dim_products(joined), f"{out_dir}/dim_products")
+        dimp = store(models.dim_products(joined), "dim_products")
     if "dim_users" in wanted:
-        dimu = write_table(models.dim_users(fct), f"{out_dir}/dim_users")
-    if namespace:
-        spark = joined.sparkSession
-        ensure_namespace(spark, namespace)
-        for name, mart in (("fct_orders", fct), ("dim_products", dimp), ("dim_users", dimu)):
-            if mart is not None:
-                register_stored_table(spark, f"{namespace}.{name}", f"{out_dir}/{name}")
+        dimu = store(models.dim_users(fct), "dim_users")
     return Marts(stg, joined, fct, dimp, dimu)
 
 

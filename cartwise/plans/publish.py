@@ -1,11 +1,10 @@
-"""Publish the user-segment report as a persistent catalog view over the stored user mart.
-
-The stored user mart is registered as a catalog table at its location, and the
-view is defined over that table, so rebuilding the mart in place changes what
-the view returns without redefining it: writing a stored table refreshes the
-catalog table over it.  The view is SQL text because Spark
-keeps persistent views as SQL; it applies the same segments and the same
-exact half-up rounding as :func:`cartwise.plans.reports.user_segment_reorder`.
+"""Publish the user-segment report as a persistent catalog view over the published user mart.
+
+The user mart is itself a view of its newest version, so a rebuild changes what
+the report returns in every session, without defining it anew.  The report is SQL
+text because Spark keeps persistent views as SQL; it applies the same segments
+and the same exact half-up rounding as
+:func:`cartwise.plans.reports.user_segment_reorder`.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.plans.reports import SEGMENTS
-from cartwise.sources.sinks import ensure_namespace, publish_view, register_stored_table
+from cartwise.sources.sinks import publish_view
 
 VIEW_NAME = "vw_user_segment_reorder"
 
@@ -46,9 +45,6 @@ SELECT user_segment, user_count,
 FROM g"""
 
 
-def publish_segment_report(spark: SparkSession, dim_users_path: str, namespace: str = "cartwise") -> DataFrame:
-    """Register the stored user mart, (re)create the view, and return the view's rows."""
-    ensure_namespace(spark, namespace)
-    table = f"{namespace}.dim_users"
-    register_stored_table(spark, table, dim_users_path)
-    return publish_view(spark, f"{namespace}.{VIEW_NAME}", segment_report_sql(table))
+def publish_segment_report(spark: SparkSession, namespace: str) -> DataFrame:
+    """(Re)create the report over ``namespace.dim_users`` and return its rows."""
+    return publish_view(spark, f"{namespace}.{VIEW_NAME}", segment_report_sql(f"{namespace}.dim_users"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import suites
 from cartwise.operators.quarantine import SOURCE_RULES, classify_rows
 from cartwise.plans.pipeline import build_marts
-from cartwise.sources.sinks import ensure_namespace, register_stored_table, write_table
+from cartwise.sources.sinks import ensure_namespace, publish_table, write_table
 from cartwise.sources.tables import Sources
 
 
@@ -65,8 +65,6 @@ def publish_validated_marts(sources: Sources, out_dir: str, namespace: str) -> D
     for name in ("fct_orders", "dim_products", "dim_users"):
         passes = not failed.get(name) and not (name == "dim_users" and failed.get("fct_orders"))
         if passes:
-            path = f"{out_dir}/published/{name}"
-            write_table(built[name], path)
-            register_stored_table(spark, f"{namespace}.{name}", path)
+            publish_table(built[name], namespace, name, f"{out_dir}/published")
         report.append((name, built[name].count(), failed.get(name, 0), passes))
     return spark.createDataFrame(report, "model_name string, row_count long, failed_checks long, published boolean")

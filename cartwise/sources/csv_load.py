@@ -3,7 +3,8 @@
 Each export has a header row, comma separators and fields quoted with
 doubled double quotes.  A file loads only if its header names the table's
 columns in order and every row parses to the table's types; otherwise the
-load fails (``FAILFAST``).  Unquoted empty fields are NULL; quoted text keeps
+load fails (``FAILFAST``).  The tasks that parse the files check their headers,
+so many files cost no more jobs than one.  Unquoted empty fields are NULL; quoted text keeps
 its case, spaces, tabs and non-ASCII letters.  Each loaded table replaces the
 previous contents of its raw table.
 """
@@ -14,32 +15,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import BATCH_TABLES, SCHEMAS
 
+# Tables with names that may hold line breaks.  They stay small; a line break in any other file fails the load.
+WITH_LINE_BREAKS = frozenset(["products", "aisles", "departments"])
+
 
 def read_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One CSV export of ``table``, checked against its schema, with the header of every file compared exactly.
+    """One CSV export of ``table``; reading it fails on a header or a row that does not fit the table's schema.
 
-    Only text can hold a line break, so exports of numbers alone are split over several tasks.
+    The rows belong to a session of their own, in which names that differ in case are different.
     """
-    schema = SCHEMAS[table]
-    reader = (
-        spark.read.option("header", True)
+    files = spark.read.format("binaryFile").load(path)
+    if files.select("length").count() < len(files.inputFiles()):  # Spark skips empty files
+        raise ValueError(f"{path}: a file without a header")
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.caseSensitive", "true")
+    return (
+        strict.read.schema(SCHEMAS[table])
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("columnPruning", False)  # a header is checked whole, whatever is read
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", any(isinstance(f.dataType, StringType) for f in schema))
+        .option("multiLine", table in WITH_LINE_BREAKS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
     )
-    for file in spark.read.text(path).inputFiles():
-        found = reader.csv(file).columns  # reads the first line only
-        if found != schema.names:
-            raise ValueError(f"{file}: header {found} differs from {schema.names}")
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
 def load_source_csv(spark: SparkSession, csv_paths: dict[str, str], raw_dir: str) -> DataFrame:
@@ -49,7 +54,9 @@ def load_source_csv(spark: SparkSession, csv_paths: dict[str, str], raw_dir: str
     """
     parts = []
     for table in BATCH_TABLES:
-        stored = write_table(read_csv_export(spark, csv_paths[table], table), f"{raw_dir}/{table}.parquet")
+        path = f"{raw_dir}/{table}.parquet"
+        write_table(read_csv_export(spark, csv_paths[table], table), path)
+        stored = spark.read.parquet(path)
         parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
 

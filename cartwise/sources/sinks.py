@@ -8,11 +8,9 @@ old and new rows, and a job stopped part way is repaired by running it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+from uuid import uuid4
 
-# Catalog tables that this process has defined over stored files, by location.
-_registered: dict[str, str] = {}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -21,11 +19,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    # Catalog tables and views over this location must see the new files.
     df.sparkSession.catalog.refreshByPath(path)
-    table = _registered.get(path)
-    if table and df.sparkSession.catalog.tableExists(table):
-        df.sparkSession.catalog.refreshTable(table)
     return df.sparkSession.read.parquet(path)
 
 
@@ -45,11 +39,21 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
 
 
-def register_stored_table(spark: SparkSession, qualified_name: str, path: str) -> None:
-    """Point a catalog table at stored Parquet files, replacing an earlier definition."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
-    spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{path}'")
-    _registered[path] = qualified_name
+def publish_table(df: DataFrame, namespace: str, name: str, folder: str) -> DataFrame:
+    """Store ``df`` as the new version of ``namespace.name`` and return the stored rows.
+
+    Every version has files and a catalog table of its own below ``folder``, and
+    ``namespace.name`` is a view of the newest one.  Sessions look the view up at
+    each query, so all of them see the new rows at once, and queries that run on
+    an earlier version still find its files.  Versions that are no longer read can
+    be dropped.
+    """
+    spark, version = df.sparkSession, f"{name}_{uuid4().hex}"
+    path = f"{folder}/{version}"
+    df.write.option("compression", "zstd").parquet(path)
+    spark.sql(f"CREATE TABLE {namespace}.{version} USING parquet LOCATION '{path}'")
+    publish_view(spark, f"{namespace}.{name}", f"SELECT * FROM {namespace}.{version}")
+    return spark.read.parquet(path)
 
 
 def publish_view(spark: SparkSession, qualified_name: str, select_sql: str) -> DataFrame:

@@ -1,35 +1,36 @@
-"""Merging batches into a stored table: replacement, safety after a stop, and pruning."""
+"""Merging batches into a stored table: newest rows win, and a merge can be repeated."""
 
 from cartwise.plans import incremental
-
-SCHEMA = "user_id long, v string"
-
-
-def _rows(spark, table):
-    return sorted(map(tuple, incremental.read_merged(spark, table).collect()))
-
-
-def test_upsert_replaces_rows(spark, tmp_path):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
-    for i, rows in enumerate([[(1, "a"), (2, "b"), (9, "z")], [(2, "B"), (3, "c")], [(2, "B"), (3, "c")]]):
-        incremental.upsert(spark.createDataFrame(rows, SCHEMA), table, "user_id", f"{staging}/{i}", 4)
-    assert _rows(spark, table) == [(1, "a"), (2, "B"), (3, "c"), (9, "z")]
-
-
-def test_a_stopped_merge_loses_nothing(spark, tmp_path):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
-    before = [(i, "old") for i in range(40)]
-    incremental.upsert(spark.createDataFrame(before, SCHEMA), table, "user_id", f"{staging}/0", 10)
-    batch = spark.createDataFrame([(5, "new"), (41, "new")], SCHEMA)
-    incremental.write_ranges(batch, table, "user_id", f"{staging}/1", 10)  # stopped before the log entry
-    assert _rows(spark, table) == before
-    incremental.upsert(batch, table, "user_id", f"{staging}/1", 10)
-    assert _rows(spark, table) == sorted([r for r in before if r[0] != 5] + [(5, "new"), (41, "new")])
-
-
-def test_a_batch_rewrites_only_its_ranges(spark, tmp_path):
-    table, staging = tmp_path / "t", str(tmp_path / "s")
-    incremental.upsert(spark.range(100).selectExpr("id as user_id", "'a' as v"), str(table), "user_id", f"{staging}/0", 10)
-    incremental.upsert(spark.createDataFrame([(33, "b"), (105, "b")], SCHEMA), str(table), "user_id", f"{staging}/1", 10)
-    rewritten = {p.parent.name for p in (table / "rows").glob("_range=*/_merge=1")}
-    assert rewritten == {"_range=3", "_range=10"}
+from tests.test_golden import ORDERS, PRIOR, TRAIN, make_sources, marts
+
+
+def test_newest_batch_wins_and_reruns_change_nothing(spark, tmp_path):
+    table = str(tmp_path / "t")
+    batches = [[(1, "a"), (2, "b"), (9, "z")], [(2, "B"), (3, None)], [(3, "c")]]
+    write = lambda i: incremental.write_batch(spark.createDataFrame(batches[i], "id long, v string"), table, i)
+    for i in (0, 1, 1, 2, 0):
+        write(i)
+    assert sorted(map(tuple, incremental.read_merged(spark, table, "id").collect())) == [(1, "a"), (2, "B"), (3, "c"), (9, "z")]
+
+
+def test_a_repeated_merge_replaces_what_a_stopped_one_left(spark, tmp_path):
+    table = tmp_path / "t"
+    incremental.write_batch(spark.range(40).selectExpr("id", "'old' AS v"), str(table), 0)
+    incremental.write_batch(spark.range(5, 7).selectExpr("id", "'half' AS v"), str(table), 1)
+    incremental.write_batch(spark.range(6, 8).selectExpr("id", "'new' AS v"), str(table), 1)
+    got = {r.id: r.v for r in incremental.read_merged(spark, str(table), "id").collect()}
+    assert got == {i: "new" if i in (6, 7) else "old" for i in range(40)}
+
+
+def test_merged_marts_equal_a_full_build(spark, tmp_path):
+    """User 1's orders arrive in two batches; one order row is repeated, and one order comes again unchanged."""
+    fct, dim = str(tmp_path / "fct"), str(tmp_path / "dim")
+    for i, ids in enumerate([{1, 2, 5}, {2, 3, 4, 6}]):
+        own = lambda rows: [r for r in rows if r[0] in ids]
+        batch = make_sources(spark, orders=own(ORDERS) + own(ORDERS)[:1], prior=own(PRIOR), train=own(TRAIN))
+        incremental.merge_orders(batch, fct, i)
+        incremental.merge_users(batch.orders, fct, dim, i)
+    _, full_fct, _, full_dim = marts(make_sources(spark))
+    merged = lambda table, key: sorted(map(tuple, incremental.read_merged(spark, table, key).collect()))
+    assert merged(fct, "order_id") == sorted(map(tuple, full_fct.collect()))
+    assert merged(dim, "user_id") == sorted(map(tuple, full_dim.collect()))

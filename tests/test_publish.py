@@ -1,7 +1,7 @@
-"""The published view follows its stored table and equals the DataFrame report."""
+"""The published view follows its table in every session and equals the DataFrame report."""
 
 from cartwise.plans import publish, reports
-from cartwise.sources.sinks import write_table
+from cartwise.sources.sinks import ensure_namespace, publish_table
 from tests.compare import normalized
 
 SCHEMA = (
@@ -19,15 +19,20 @@ USERS = [
 ]
 
 
-def test_view_matches_report_and_follows_rebuilds(spark, tmp_path):
-    path = str(tmp_path / "dim_users")
-    first = spark.createDataFrame(USERS, SCHEMA)
-    first.write.mode("overwrite").parquet(path)
-    view = publish.publish_segment_report(spark, path, namespace="publish_test")
-    assert normalized(view.collect()) == normalized(reports.user_segment_reorder(first).collect())
+def segments(df):
+    return normalized(reports.user_segment_reorder(df).collect())
 
-    second = spark.createDataFrame(USERS[:2], SCHEMA)
-    write_table(second, path)
-    again = spark.table(f"publish_test.{publish.VIEW_NAME}")
-    assert normalized(again.collect()) == normalized(reports.user_segment_reorder(second).collect())
-    assert [r.user_count for r in again.collect()] == [2]
+
+def test_view_matches_report_and_follows_rebuilds_in_every_session(spark, tmp_path):
+    ensure_namespace(spark, "publish_test")
+    first, second = spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(USERS[:2], SCHEMA)
+    publish_table(first, "publish_test", "dim_users", str(tmp_path))
+    view = publish.publish_segment_report(spark, "publish_test")
+    other = spark.newSession().table(f"publish_test.{publish.VIEW_NAME}")
+    assert normalized(view.collect()) == normalized(other.collect()) == segments(first)
+
+    publish_table(second, "publish_test", "dim_users", str(tmp_path))
+    for session in (spark, other.sparkSession):
+        again = session.table(f"publish_test.{publish.VIEW_NAME}").collect()
+        assert normalized(again) == segments(second) and [r.user_count for r in again] == [2]
+    assert normalized(other.collect()) == segments(first)  # a query that began before the rebuild

@@ -53,11 +53,12 @@ def test_ingest_resumes(spark, split_feed, data_root):
 
 def test_hourly_counts_resume(spark, split_feed, data_root):
     landing, folders = _two_runs(spark, split_feed, feed.hourly_order_counts)
-    emitted = spark.read.schema(feed.HOURLY_SCHEMA).parquet(folders.table)
+    emitted = spark.read.schema(feed.hourly_schema()).parquet(folders.table)
     events = spark.read.parquet(landing)
     got = feed.close_open_hours(spark, emitted, events).collect()
     assert len({r["window_start"] for r in got}) == len(got)
-    counted = feed._counted_events(events).distinct().groupBy("window_start").count().collect()
+    in_time = events.where("received_at <= placed_at + INTERVAL 48 HOURS")
+    counted = in_time.select("order_id", F.date_trunc("hour", "placed_at").alias("window_start")).distinct().groupBy("window_start").count().collect()
     assert {r["window_start"]: r["order_count"] for r in got} == {r["window_start"]: r["count"] for r in counted}
 
 
