@@ -8,7 +8,8 @@ content region is the article element that holds nearly all text of the upper
 cluster, else the smallest section that holds all of it, widened to the content
 container around it.  All its blocks are kept, short ones too, except those
 that the page itself marks as something other than the article.  A mark around
-most of the page's text is a page wrapper's and does not count.
+the article itself, or around nearly all text of a page that names no article, is
+a page wrapper's and does not count.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BLOCKS = SECTIONS | frozenset(
     "address aside blockquote center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr li menu nav ol p pre summary tfoot th thead tr ul".split()
 )
+WRAPPER_SHARE = 0.9
 DENSE = 10  # characters per tag from which a block weighs in when marks are judged
 # Elements whose text is never part of a page's prose, whatever they hold.
 NEVER_TEXT = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
@@ -67,7 +69,8 @@ class _Page(HTMLParser):
     """Collects a page's blocks.
 
     ``open`` holds each open element's name, innermost section and innermost mark;
-    ``marks`` holds for each mark the one around it and whether it always counts; ``sections`` holds each section's name and the one around it,
+    ``marks`` holds for each mark the one around it and whether it always counts;
+    ``sections`` holds each section's name and the one around it,
     and ``containers`` the sections that the page names as holding its content.
     """
 
@@ -79,6 +82,7 @@ class _Page(HTMLParser):
         self.containers: set[int] = set()
         self.marks: list[tuple[int, bool]] = []
         self.wrappers: set[int] = {-1}  # marks that do not count
+        self.articles: list[tuple[str, int, int]] = []  # name, section and surrounding mark of article and main elements
         self.blocks = [_Block(-1, -1)]
 
     def _around(self) -> tuple[int, int]:
@@ -95,7 +99,7 @@ class _Page(HTMLParser):
     def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         given = {k: v or "" for k, v in attrs}
         words = set(re.findall("[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        if (words | {tag}) & PAGE_HEAD and not self.names["article"]:
+        if (words | {tag}) & PAGE_HEAD and not (self.names["article"] or self.names["main"]):
             return tag not in ("body", "html", "article", "main")
         return (
             tag in OTHER_ELEMENTS
@@ -104,6 +108,7 @@ class _Page(HTMLParser):
             or given.get("aria-hidden") == "true"
             or "display:none" in given.get("style", "").replace(" ", "").lower()
             or bool(words & OTHER_WORDS) and tag not in ("body", "html", "article", "main")
+            or tag == "article" and not OTHER_WORDS.isdisjoint(given.get("class", "").lower().split())  # a comment or an advert
         )
 
     def _ignore(self, mark: int) -> None:
@@ -115,18 +120,28 @@ class _Page(HTMLParser):
     def judge_marks(self) -> None:
         """Decide which blocks are other than the article.
 
-        If one mark has more dense text of its own, outside the marks within
-        it, than all that is unmarked, it is on a wrapper around the article.
+        Marks around the page's article or main element are on wrappers and don't
+        count, if all of these elements are marked.  On a page without such an
+        element, marks around nearly all dense text are on wrappers.
         """
-        own: Counter[int] = Counter()
+        in_section, in_mark = [0] * (len(self.sections) + 1), [0] * (len(self.marks) + 1)
         for block in self.blocks:
             size = len(" ".join("".join(block.text).split()))
             if size >= DENSE * block.tags and not (block.mark >= 0 and self.marks[block.mark][1]):
-                own[-1 if block.mark in self.wrappers else block.mark] += size
-        if own:
-            most = max(own, key=own.__getitem__)
-            if own[most] > own[-1]:
-                self._ignore(most)
+                in_section[block.section] += size
+                in_mark[block.mark] += size
+        for inner, sizes in ((self.sections, in_section), (self.marks, in_mark)):
+            for i in range(len(inner) - 1, -1, -1):  # what lies inside is numbered later
+                around = inner[i][1] if inner is self.sections else inner[i][0]
+                sizes[around] += sizes[i]
+        articles = [(tag == "main", in_section[section], mark) for tag, section, mark in self.articles if in_section[section]]
+        if articles:
+            if all(mark >= 0 for _, _, mark in articles):
+                self._ignore(max(articles)[2])
+        else:
+            for mark in range(len(self.marks)):
+                if in_mark[mark] >= WRAPPER_SHARE * in_mark[-1] > 0:
+                    self._ignore(mark)
         for block in self.blocks:
             block.other = block.mark not in self.wrappers
 
@@ -145,8 +160,8 @@ class _Page(HTMLParser):
                 section = len(self.sections) - 1
                 if tag == "main" or tag != "body" and self._words(attrs) & CONTAINER_WORDS:
                     self.containers.add(section)
-            if tag == "main":
-                self._ignore(mark)
+            if tag in ("article", "main"):
+                self.articles.append((tag, section, mark))
             if not (mark >= 0 and self.marks[mark][1]) and self._marked(tag, attrs):
                 self.marks.append((mark, tag in NEVER_TEXT))
                 mark = len(self.marks) - 1

@@ -1,6 +1,7 @@
 """Languages, main text of pages, personal data and dialogues."""
 
 import re
+from html import unescape
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,9 +70,35 @@ def test_marks_on_a_page_wrapper_do_not_count(wrapper, inner):
     assert main_text(page) == ARTICLE
 
 
+COMMENT = "".join(f"<p>I have read remark {i} on this page and do not agree with it at all, for many reasons.</p>" for i in range(30))
+
+
+@pytest.mark.parametrize("outside", [
+    f"<footer>{COMMENT}</footer>", f"<section class='comments'>{COMMENT}</section>", f"<section id='comments'><article class='comment'>{COMMENT}</article></section>",
+    f"<article class='comment by-reader'>{COMMENT}</article>", f"<aside>{COMMENT}</aside>",
+])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_a_short_article_wins_over_long_text_outside(outside, element):
+    assert main_text(f"<body><div class='page'><{element}><p>Only this short note.</p></{element}>{outside}</div></body>") == "Only this short note."
+
+
+def test_a_heading_within_main_stays():
+    assert main_text(f"<header>Site</header><main><header><h1>Title</h1></header>{BODY}</main>") == f"Title\n{ARTICLE}"
+
+
+def test_pages_keep_to_their_article(spark, data_root):
+    """Every line from a page with one article element occurs within that element."""
+    outside = 0
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").filter("size(regexp_extract_all(html, '<article', 0)) = 1").limit(1000)
+    for page in pages.collect():
+        inside = " ".join(re.sub("<[^>]*>", " ", unescape(page.html[page.html.index("<article") :].split("</article")[0])).split())
+        outside += any(" ".join(line.split()) not in inside and line.replace(" ", "") not in inside.replace(" ", "") for line in main_text(page.html).split("\n"))
+    assert outside == 0
+
+
 def test_odd_pages(spark):
     assert main_text("plain &lt;b&gt; text") == "plain <b> text"
-    assert main_text("<![bad<p>x" + "<div>" * 20_000) != "never"
+    assert main_text("<![bad<p>x</p>>" + "<div>" * 20_000 + "last words") == "x>\nlast words"
     pages = spark.createDataFrame([(1, None, None, 1), (1, "u", "", 1), (None, "u", PAGES[0], 1), (2, None, "<p>", 1)], "page_id long, url string, html string, id int")
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", "", "", ARTICLE]
 
