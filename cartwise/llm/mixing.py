@@ -70,7 +70,8 @@ def mix_sources(
 ) -> DataFrame:
     """Choose what the mix takes from each document and when training reaches it.
 
-    Within a source, documents follow in an order given by a hash of their id.
+    Within a source, documents follow in an order given by a hash of their id;
+    rows that share an id follow their size and text.
     The mix goes through that order as often as the target asks and cuts the
     last document at the target, so the words taken from a source add up to
     its target rounded to whole words.
@@ -89,6 +90,7 @@ def mix_sources(
         F.col(source_column).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col(id_column)).alias("place"),
+        F.xxhash64(F.col(text_column)).alias("digest"),
     ))
     slices = sized.count() // slice_rows + 1
     sized = sized.withColumn("slice", F.pmod("place", F.lit(slices)))
@@ -98,7 +100,7 @@ def mix_sources(
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), schedules, max_repeats)
     offsets = totals.alias("t").join(sources.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))).select("t.*", *(f"s.{c}" for c in sources.columns if c != "source"))
 
-    within = Window.partitionBy("source", "slice").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "slice").orderBy("place", "id", "size", "digest").rowsBetween(Window.unboundedPreceding, 0)
     rows = sized.withColumn("within", F.sum("size").over(within) - F.col("size"))
     rows = rows.alias("r").join(offsets.alias("o"), F.col("r.source").eqNullSafe(F.col("o.source")) & (F.col("r.slice") == F.col("o.slice")))
     rows = rows.select("r.id", "r.source", "size", "source_size", "target", "from", "to", (F.col("before") + F.col("within")).alias("start"))

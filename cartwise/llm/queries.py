@@ -64,22 +64,21 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     return chat.rotate_perspectives(_table(spark, folder, "conversations"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenise ``docs`` and place the pieces in training sequences, as positions and checksums.
+def token_piece_lengths(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Token pieces of ``docs`` by length and checksum.
 
-    ``tokenizer_file`` defaults to the word vocabulary in the folder that the
-    environment variable TOKENIZER_DIR names.
+    The tokenizer is the word vocabulary in the folder that the environment
+    variable TOKENIZER_DIR names.
     """
-    pieces = packing.token_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    pieces = pieces.select(
-        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
+    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), id_column)
+    return pieces.select(
+        id_column, "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
     )
-    return packing.pack_pieces(pieces)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_documents(_table(spark, folder, "documents"))
+    return packing.pack_pieces(token_piece_lengths(_table(spark, folder, "documents")))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,15 @@ from cartwise.llm.exact_duplicates import exact_duplicate_groups
 from cartwise.llm.languages import keep_identified, language_profiles
 from cartwise.llm.mixing import mix_sources
 from cartwise.llm.near_duplicates import near_duplicate_groups
-from cartwise.llm.queries import pack_documents
+from cartwise.llm.packing import pack_pieces
+from cartwise.llm.queries import token_piece_lengths
 from cartwise.llm.stored import stored
 from cartwise.sources.tables import table_path
 
 # Names for columns that exist only within a stage, unlike any in the documents.
-ROW, COPIES = "row_of_stage", "copies_in_stage"
+ROW, COPIES, DUE = "row_of_stage", "copies_in_stage", "due_in_stage"
+# Pieces packed together: few, so that sequences keep to the training order.
+RANGE_PIECES = 2_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,22 +44,33 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source reaches its target weight.
+    """Repeat or leave out documents so that each source reaches its target weight, in training order.
 
     The mix counts words; here a document comes as often as the words taken
     from it make up whole copies, to the nearest.  Documents without words are
-    never taken.
+    never taken.  Each copy stands where training reaches it, so the rows and the
+    files that they are written to are in that order.
     """
+    whole = F.round(F.col("taken") / F.col("size")).cast("int")
     copies = mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias(ROW)).agg(
-        F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias(COPIES)
-    ).filter(F.col(COPIES) > 0)
+        F.max_by(F.slice("positions", F.lit(1), whole), whole).alias(COPIES)
+    )
     chosen = docs.join(copies, docs["doc_id"].eqNullSafe(copies[ROW]))
-    return chosen.withColumn(ROW, F.explode(F.sequence(F.lit(1), COPIES))).select(*docs.columns)
+    return chosen.withColumn(DUE, F.explode(COPIES)).orderBy(DUE, "doc_id").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 4,096 tokens."""
-    return pack_documents(docs)
+    """Tokenise the documents and place them in sequences of 4,096 tokens that follow their order.
+
+    Only documents close to each other share a sequence, so sequences keep to the
+    curriculum, and copies that are due at different times stay apart.
+    """
+    due = F.monotonically_increasing_id().cast("string")
+    if docs.inputFiles():  # tasks don't read files in order
+        due = F.concat("_metadata.file_name", F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0"))
+    pieces = token_piece_lengths(docs.select(F.struct("doc_id", due.alias("due")).alias(ROW), "text"), ROW)
+    pieces = pieces.select(F.col(f"{ROW}.doc_id").alias("doc_id"), F.col(f"{ROW}.due").alias(DUE), *pieces.columns[1:])
+    return pack_pieces(pieces, group_pieces=RANGE_PIECES, order_column=DUE).drop(DUE)
 
 
 STAGES = [

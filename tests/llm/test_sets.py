@@ -12,7 +12,7 @@ import corpus_pipeline
 from cartwise.llm.mixing import mix_sources
 from cartwise.llm.nearest import nearest_neighbours
 from cartwise.llm.packing import _best_fit, pack, pack_pieces, token_pieces
-from cartwise.llm.queries import TOKENIZER, pack_documents
+from cartwise.llm.queries import TOKENIZER, token_piece_lengths
 from tests.llm import rows
 
 
@@ -94,8 +94,8 @@ def test_exchanges_empty_a_sequence_that_best_fit_needs():
 
 
 def test_packing_odd_rows(spark):
-    assert pack_documents(rows.odd(spark)).select("doc_id").count() >= 10
-    assert pack_documents(rows.empty(spark)).count() == 0
+    assert pack_pieces(token_piece_lengths(rows.odd(spark))).select("doc_id").count() >= 10
+    assert pack_pieces(token_piece_lengths(rows.empty(spark))).count() == 0
 
 
 def brute(vectors, k):
@@ -136,6 +136,31 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
 
 
+def test_reruns_of_a_mix_agree_on_repeated_ids(spark):
+    docs = spark.createDataFrame([(i % 5, " ".join(rows.words(i, 1 + i % 9)), "a" if i % 3 else "b") for i in range(60)], "doc_id long, text string, source string")
+    mix = lambda df: sorted((r.doc_id, r.size, r.taken, r.positions) for r in mix_sources(df).collect())
+    assert mix(docs) == mix(docs.orderBy(F.desc("text")).repartition(7))
+
+
+def test_sequences_follow_the_curriculum(spark, monkeypatch):
+    """Copies of a document are due at different times and end up in different sequences."""
+    monkeypatch.setattr(corpus_pipeline, "RANGE_PIECES", 60)
+    docs = rows.table(spark, [" ".join(rows.words(i, 300)) for i in range(400)]).withColumn("source", F.when(F.col("doc_id") < 80, "a").otherwise("b"))
+    mixed = corpus_pipeline.stored(corpus_pipeline.mix_to_weights(spark, docs, ""))
+    due = {(r.doc_id, p) for r in mix_sources(docs).collect() for p in r.positions[: round(r.taken / r.size)]}
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert len(packed) == len(due) and len({doc for doc, _ in due}) < len(due)
+    assert len({(r.doc_id, r.sequence_id) for r in packed}) == len(packed)
+    places = defaultdict(list)
+    for doc, position in sorted(due):
+        places[doc].append(position)
+    rank = defaultdict(list)
+    for r in sorted(packed, key=lambda r: r.sequence_id):
+        rank[r.doc_id].append(r.sequence_id >> 32)
+    at = [(position, group) for doc in places for position, group in zip(places[doc], rank[doc])]
+    assert np.corrcoef(np.argsort(np.argsort([p for p, _ in at])), [g for _, g in at])[0, 1] > 0.98
+
+
 def test_pipeline_stages(spark):
     docs = rows.odd(spark).unionByName(rows.table(spark, [" ".join(rows.words(i, 40 + i)) for i in range(30)], first=100).withColumn("lang", F.lit("en")))
     sizes = []
