@@ -11,7 +11,9 @@ repeats, whose words are removed.
 Nothing is exchanged per word.  Documents are dealt into chunks of bounded
 size; a chunk sends each distinct hash once to the bucket that owns its range,
 as packed arrays, and gets one bit per hash back.  However often a passage
-recurs, it costs one entry per chunk.  Probes travel as 32 bits (with the
+recurs, it costs one entry per chunk.  Buckets to which a chunk has nothing to
+send get no row, so there are never more rows than hashes, however large the
+corpus is.  Probes travel as 32 bits (with the
 bucket's range, a false hit has a chance of about one in ten thousand at any
 corpus size, and only causes a needless follow-up); windows are compared by 64.
 """
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,17 @@ CHUNK_BYTES = 8 << 20
 BUCKET_BYTES = 64 << 20
 
 
-def _bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's share of the sorted ``hashes`` begins, and the end."""
-    owner = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    return np.searchsorted(owner, np.arange(buckets + 1))
+def _owner(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket that owns each hash; it rises with the hash."""
+    return (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+
+
+def _deal(buckets: int, kind: type, *arrays: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+    """Buckets that own any hash of the sorted ``arrays``, and each array's share for them."""
+    owners = [_owner(hashes, buckets) for hashes in arrays]
+    some = np.unique(np.concatenate(owners))
+    cuts = [zip(np.searchsorted(own, some).tolist(), np.searchsorted(own, some, "right").tolist()) for own in owners]
+    return some, [[hashes[a:b].astype(kind).tobytes() for a, b in cut] for hashes, cut in zip(arrays, cuts)]
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,10 +64,11 @@ def _pack(bits: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _unpack(answers: list[bytes], hashes: np.ndarray, buckets: int) -> np.ndarray:
+def _unpack(answers: pa.Table, name: str, hashes: np.ndarray, buckets: int) -> np.ndarray:
     """One flag per distinct hash from the bits that the buckets returned in their order."""
-    sizes = np.diff(_bounds(hashes, buckets))
-    bits = [np.unpackbits(np.frombuffer(a, np.uint8), count=n) for a, n in zip(answers, sizes, strict=True)]
+    given = answers.filter(pc.greater(pc.binary_length(answers.column(name)), 0)).sort_by("bucket").column(name).to_pylist()
+    sizes = np.unique(_owner(hashes, buckets), return_counts=True)[1].tolist()
+    bits = [np.unpackbits(np.frombuffer(a, np.uint8), count=n) for a, n in zip(given, sizes, strict=True)]
     return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
 
 
@@ -95,13 +106,10 @@ def _probe(docs: pa.Table, window: int, buckets: int) -> pa.Table:
         long_enough = np.repeat(np.diff(words.first) >= window, np.diff(words.first))
         runs.append(words.ngrams(at[long_enough[at]], (window + 1) // 2))
     asked, (_, sent) = np.unique(np.concatenate(blocks)), _distinct(np.concatenate(runs))
-    a, s = _bounds(asked, buckets), _bounds(sent, buckets)
-    short = lambda x: x.astype(np.uint32).tobytes()
+    some, (sent, asked) = _deal(buckets, np.uint32, sent, asked)
     return pa.table({
-        "bucket": pa.array(range(buckets), pa.int64()),
-        "chunk": pa.array([chunk] * buckets, pa.int64()),
-        "sent": pa.array([short(sent[s[b] : s[b + 1]]) for b in range(buckets)], pa.binary()),
-        "asked": pa.array([short(asked[a[b] : a[b + 1]]) for b in range(buckets)], pa.binary()),
+        "bucket": pa.array(some), "chunk": pa.array([chunk] * len(some), pa.int64()),
+        "sent": pa.array(sent, pa.binary()), "asked": pa.array(asked, pa.binary()),
     })
 
 
@@ -117,14 +125,10 @@ def _answer_blocks(asked: pa.Table) -> pa.Table:
     return asked.select(["chunk", "bucket"]).append_column("hit", pa.array([_pack(_members(x, found)) for x in read("asked")], pa.binary()))
 
 
-def _in_order(answers: pa.Table, name: str) -> list[bytes]:
-    return answers.sort_by("bucket").column(name).to_pylist()
-
-
 def _hits(parts: list, answers: pa.Table, buckets: int) -> list[np.ndarray]:
     """For each slice, which of its blocks were hit."""
     asked = np.unique(np.concatenate([hashes for *_, hashes in parts]))
-    found = asked[_unpack(_in_order(answers, "hit"), asked, buckets)]
+    found = asked[_unpack(answers, "hit", asked, buckets)]
     return [_members(hashes, found) for *_, hashes in parts]
 
 
@@ -133,9 +137,15 @@ def _extend(docs: pa.Table, answers: pa.Table, window: int, buckets: int) -> pa.
     parts = list(_parts(docs, window))
     hashes = [words.ngrams(_around_hits(words, at, hit, window), window) for (_, words, at, _), hit in zip(parts, _hits(parts, answers, buckets))]
     _, sent = _distinct(np.concatenate(hashes))
-    s = _bounds(sent, buckets)
-    answers = answers.sort_by("bucket").select(["bucket", "chunk", "hit"])
-    return answers.append_column("sent", pa.array([sent[s[b] : s[b + 1]].tobytes() for b in range(buckets)], pa.binary()))
+    some, (sent,) = _deal(buckets, np.uint64, sent)
+    none = lambda n: pa.array([b""] * n, pa.binary())
+    return pa.concat_tables([
+        answers.select(["bucket", "chunk", "hit"]).append_column("sent", none(answers.num_rows)),
+        pa.table({
+            "bucket": pa.array(some), "chunk": pa.array([docs.column("chunk")[0].as_py()] * len(some), pa.int64()),
+            "hit": none(len(some)), "sent": pa.array(sent, pa.binary()),
+        }),
+    ])
 
 
 def _answer_windows(asked: pa.Table) -> pa.Table:
@@ -150,7 +160,7 @@ def _cut(docs: pa.Table, answers: pa.Table, window: int, buckets: int) -> pa.Tab
     starts = [_around_hits(words, at, hit, window) for (_, words, at, _), hit in zip(parts, _hits(parts, answers, buckets))]
     hashes = [words.ngrams(at, window) for (_, words, _, _), at in zip(parts, starts)]
     distinct = np.unique(np.concatenate(hashes))
-    found = distinct[_unpack(_in_order(answers, "repeated"), distinct, buckets)]
+    found = distinct[_unpack(answers, "repeated", distinct, buckets)]
     out = []
     for (rows, words, _, _), at, h in zip(parts, starts, hashes):
         at = at[_members(h, found)]

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cartwise.llm import components
 from cartwise.llm.components import connected_components
 from cartwise.llm.exact_duplicates import exact_duplicate_groups
 from cartwise.llm.near_duplicates import near_duplicate_groups
-from cartwise.llm.repeated_passages import cut_repeated_passages
+from cartwise.llm.repeated_passages import _probe, cut_repeated_passages
 from cartwise.llm.stored import stored
 from tests.llm import rows
 
@@ -108,6 +109,16 @@ def test_repeated_passages_match_brute_force(spark):
     # Small chunks and buckets spread even these few rows over many exchanges.
     got = {r.doc_id: tuple(r)[1:] for r in cut_repeated_passages(rows.table(spark, texts), chunk_bytes=2000, bucket_bytes=5000).collect()}
     assert [got[i] for i in range(len(texts))] == cut(texts, 35)
+    # More buckets than a chunk has hashes, as in a very large corpus.
+    got = {r.doc_id: tuple(r)[1:] for r in cut_repeated_passages(rows.table(spark, texts), chunk_bytes=9000, bucket_bytes=5).collect()}
+    assert [got[i] for i in range(len(texts))] == cut(texts, 35)
+
+
+def test_exchanged_rows_grow_with_the_text():
+    """However many buckets a larger corpus has, a chunk sends no more rows than it has hashes."""
+    docs = pa.table({"chunk": [0] * 20, "text": [" ".join(rows.words(i, 100)) for i in range(20)]})
+    sent = {buckets: _probe(docs, 35, buckets).num_rows for buckets in (10, 10**3, 10**5, 10**7)}
+    assert sent[10] == 10 and sent[10**7] <= 20 * (100 - 17) and sent[10**7] < 1.05 * sent[10**5]
 
 
 def test_repeated_passages_of_odd_rows(spark):
