@@ -18,6 +18,23 @@ def _head(speaker: Column, own: Column) -> Column:
     )
 
 
+def _escaped(text: Column) -> Column:
+    """Text in which no marker can end a turn or begin one."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
+
+
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Turns with their part and place: numbered turns by number, the others dealt by hash."""
+    numbered = rows.filter("turn is not null").select(
+        "conversation", F.floor(F.col("turn") / part_turns).alias("part"), "turn", "speaker", "text", F.lit(1).cast("long").alias("copy")
+    )
+    loose = rows.filter("turn is null").groupBy("conversation", "turn", "speaker", "text").agg(F.count("*").alias("copies"))
+    parts = loose.groupBy("conversation").agg(F.ceil(F.sum("copies") / F.lit(part_turns)).alias("parts"))
+    loose = loose.join(parts, "conversation").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    part = -1 - F.pmod(F.xxhash64("speaker", "text", "copy"), F.col("parts"))
+    return numbered.union(loose.select("conversation", part.alias("part"), "turn", "speaker", "text", "copy"))
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation_column: str = "conv_id",
@@ -34,27 +51,37 @@ def rotate_perspectives(
     are trained on, with the marker that ends the turn.
 
     Turns follow their number, then speaker and text; exactly repeated turns
-    count once.  A turn without a number comes after the numbered ones, one
+    with a number count once, those without one as often as they occur.  A turn
     without a speaker is spoken by ``unknown``, and one without text is empty.
-    Rows without a conversation are left out, and a dialogue of system turns
-    alone has no version.
+    Turn markers within texts and names lose their bars.  Rows without a
+    conversation are left out, and a dialogue of system turns alone has no
+    version.
 
     Returns one row per conversation, ``speaker`` and ``part``: ``n_turns``,
     ``text`` and ``trained``, the start and end of each stretch to train on in
-    characters (end exclusive).  A part holds at most ``part_turns`` turn
-    numbers, so no row grows with the length of a dialogue.
+    characters (end exclusive).  A part covers at most ``part_turns`` turn
+    numbers, so no row grows with the length of a dialogue; parts below 0 hold
+    about as many turns without a number.  Every part opens with the dialogue's
+    first system turn.
     """
-    speaker = F.coalesce(F.nullif(F.trim(F.col(speaker_column).cast("string")), F.lit("")), F.lit("unknown"))
-    number = F.col(turn_column).cast("long")
+    name = F.trim(F.regexp_replace(_escaped(F.col(speaker_column).cast("string")), r"\s+", " "))
     rows = turns.select(
-        F.col(conversation_column).alias("conversation"),
-        F.coalesce(F.floor(number / part_turns), F.lit(2**62)).alias("part"),
-        number.isNull().alias("last"), number.alias("turn"), speaker.alias("speaker"),
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
+        F.col(conversation_column).alias("conversation"), F.col(turn_column).cast("long").alias("turn"),
+        F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown")).alias("speaker"),
+        _escaped(F.coalesce(F.col(text_column).cast("string"), F.lit(""))).alias("text"),
     ).filter("conversation is not null")
     people = rows.filter("speaker <> 'system'").select("conversation", F.col("speaker").alias("own")).distinct()
-    parts = rows.groupBy("conversation", "part").agg(
-        F.array_sort(F.collect_set(F.struct("last", "turn", "speaker", "text"))).alias("turns")
+
+    placed = _in_parts(rows, part_turns)
+    turn = F.struct("turn", "speaker", "text", "copy")
+    first = F.struct(F.col("turn").isNull().alias("loose"), turn.alias("turn"), "part")
+    opening = placed.filter("speaker = 'system'").groupBy("conversation").agg(F.min(first).alias("opening"))
+    parts = placed.groupBy("conversation", "part").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
+    parts = parts.join(opening, "conversation", "left").select(
+        "conversation", "part", F.size("turns").alias("n_turns"),
+        F.when(
+            F.col("opening.part") != F.col("part"), F.concat(F.array("opening.turn"), "turns")
+        ).otherwise(F.col("turns")).alias("turns"),
     )
     return parts.join(people, "conversation").withColumn(
         # Each turn as its header and what its speaker says, marker included.
@@ -64,8 +91,8 @@ def rotate_perspectives(
     ).select(
         F.col("conversation").alias(conversation_column),
         F.col("own").alias("speaker"),
-        F.when(F.col("part") < 2**62, F.col("part")).alias("part"),
-        F.size("turns").alias("n_turns"),
+        "part",
+        "n_turns",
         F.array_join(F.transform("said", lambda t: F.concat(t["head"], t["body"])), "").alias("text"),
         F.aggregate(
             "said",

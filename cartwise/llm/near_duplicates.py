@@ -144,7 +144,8 @@ def near_duplicate_groups(
     ``n_shingles``, ``component_id`` (smallest id in the group) and ``kept``
     (the row has that id).  A null or empty text has no shingles and forms a
     group of its own.  A row without an id is not compared: its component is
-    null and it is kept.  Rows that repeat an id are treated alike.
+    null and it is kept.  Rows that repeat an id are compared each by its own text
+    and share their group.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sketch = stored(rows.mapInArrow(
@@ -161,7 +162,7 @@ def near_duplicate_groups(
     clusters = connected_components(keys.join(heads, "band").select(F.col("id").alias("a"), "b"))
 
     members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    members = members.join(full.select("id", "n_shingles", "bits").dropDuplicates(["id"]), "id")
+    members = members.join(full.dropDuplicates(["id", *digest]).select("id", "n_shingles", "bits"), "id")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / F.lit(cluster_shingles)).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = (

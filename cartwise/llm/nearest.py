@@ -24,7 +24,6 @@ CELL_ROWS = 200  # rows that a cell should hold on average
 BLOCK_ROWS = 20_000  # a fuller cell is split over several tasks
 SAMPLE_QUERIES = 256
 RECALL = 0.96  # of the sample; the number of cells to probe follows from it
-EXACT_ROWS = 1000  # with fewer rows every cell is probed
 
 
 def _rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -176,6 +175,8 @@ def nearest_neighbours(
     take no part if their id is null or their vector is null, zero, of another
     length than most vectors, or holds a null or non-finite component.
 
+    Rows that share a query's id count as that query's own row.
+
     Of equal vectors only the ``k + 1`` with the smallest ids can be in any
     result, so the rest is not indexed; a cell that is still very full is split
     over several tasks, each of which every query of the cell visits.
@@ -191,7 +192,7 @@ def nearest_neighbours(
     queries = rows.filter(is_query(F.col("id")))
 
     hashing = Hashing.for_table(count, size, longest)
-    probes = hashing.cells if count <= EXACT_ROWS else _probes_needed(hashing, rows, queries, k, tables)
+    probes = _probes_needed(hashing, rows, queries, k, tables)
     tables = 1 if probes == hashing.cells else tables
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     indexed = rows.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("id", "vector")

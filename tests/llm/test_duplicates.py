@@ -83,6 +83,15 @@ def test_near_duplicate_groups_are_exact(spark, percent):
         assert got == {i: (len(s), head[i], head[i] == i) for i, s in enumerate(sets)}
 
 
+def test_repeated_ids_lose_no_link(spark):
+    a, b = rows.words(1, 60), rows.words(2, 60)
+    texts = [(1, a), (2, a + ["x"]), (9, a + ["z"]), (9, b), (5, b + ["y"]), (6, rows.words(3, 60))]
+    for order in (texts, texts[::-1]):
+        docs = spark.createDataFrame([(i, " ".join(w)) for i, w in order], "doc_id long, text string")
+        got = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()}
+        assert got == {(1, 1), (2, 1), (9, 1), (5, 1), (6, 6)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = near_duplicate_groups(rows.odd(spark)).collect()
     assert len(got) == 10
