@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import baskets, checks, rules, sketches, suites
+from cartwise.operators import baskets, checks, rules, similar_names, sketches, suites
 from cartwise.plans import (
     history, models, profiling, publish, reorder_model, reports, sampling, testing, validation,
 )
@@ -238,6 +238,12 @@ def check_reorder_flag_consistency(spark: SparkSession, source_dir: str) -> Data
     return rules.reorder_flag_mismatches(s.orders, s.prior, s.train)
 
 
+def check_order_line_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines are not in the line file that their evaluation set calls for."""
+    s = load_sources(spark, source_dir)
+    return rules.line_file_issues(s.orders, s.prior, s.train)
+
+
 def check_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
     m = build_marts(s, job_dir(spark, "check_mart_reconciliation", source_dir))
@@ -263,6 +269,11 @@ def validate_and_quarantine_sources(spark: SparkSession, source_dir: str) -> Dat
     return validation.validate_sources(load_sources(spark, source_dir), job_dir(spark, "validate_and_quarantine_sources", source_dir))
 
 
+def mart_bad_row_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many values of each mart differ when it is built without the invalid source rows."""
+    return validation.bad_row_impact(load_sources(spark, source_dir), job_dir(spark, "mart_bad_row_impact", source_dir))
+
+
 # Profiles, cleaning and samples ------------------------------------------------------
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,6 +293,11 @@ def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.clean_products(load_sources(spark, source_dir).products)
 
 
+def near_duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products probably listed twice, under nearly the same name."""
+    return similar_names.near_duplicate_products(clean_products(spark, source_dir))
+
+
 def approx_distinct_buyers_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
     buyers = (
@@ -361,6 +377,12 @@ def check_orders_against_feed(spark: SparkSession, source_dir: str) -> DataFrame
     return history.orders_against_feed(load_sources(spark, source_dir).orders, derived)
 
 
+def reorder_features_as_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features of each product a user had bought before their latest order, as known at that moment."""
+    s = load_sources(spark, source_dir)
+    return history.reorder_features_as_of_order(read_feed(spark, source_dir), s.prior, s.train)
+
+
 # Streams over the order event feed -----------------------------------------------------
 
 def _feed_folders(spark: SparkSession, job: str, source_dir: str) -> feed.StreamFolders:
@@ -394,6 +416,14 @@ def stream_hourly_order_counts_by_channel(spark: SparkSession, source_dir: str)
     return feed.close_open_hours(spark, emitted, read_feed(spark, source_dir), by)
 
 
+def stream_shopping_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow-up orders: runs of orders that a user places within a day of each other."""
+    folders = _feed_folders(spark, "stream_shopping_bursts", source_dir)
+    feed.shopping_bursts(_feed_stream(spark, source_dir), folders)
+    emitted = spark.read.schema(feed.BURST_SCHEMA).parquet(folders.table)
+    return feed.close_open_bursts(spark, emitted, read_feed(spark, source_dir))
+
+
 def stream_late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = _feed_folders(spark, "stream_late_order_report", source_dir)
     feed.late_events(_feed_stream(spark, source_dir), folders)

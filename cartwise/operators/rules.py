@@ -86,6 +86,32 @@ def reorder_flag_mismatches(orders: DataFrame, prior: DataFrame, train: DataFram
     )
 
 
+def line_file_issues(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Orders whose lines are not in the file that their evaluation set calls for.
+
+    One row per order and ``issue``: ``both_files`` hold lines of the order, it is
+    an ``unknown_order``, its lines are in a ``wrong_file``, or it has ``no_lines``
+    though its set calls for some.  Evaluation sets are compared exactly.  Both
+    sides are counted per order before they meet.
+    """
+    in_file = lambda lines, p, t: lines.select("order_id", F.lit(p).alias("p"), F.lit(t).alias("t"))
+    lines = in_file(prior, 1, 0).union(in_file(train, 0, 1)).groupBy("order_id").agg(
+        F.sum("p").alias("prior_lines"), F.sum("t").alias("train_lines")
+    )
+    has = lambda name: F.coalesce(F.bool_or(F.col("eval_set") == name), F.lit(False))
+    sets = orders.groupBy("order_id").agg(has("prior").alias("is_prior"), has("train").alias("is_train"))
+    p, t, known = F.col("prior_lines") > 0, F.col("train_lines") > 0, F.col("is_prior").isNotNull()
+    issues = F.array_compact(F.array(
+        F.when(p & t, "both_files"),
+        F.when(~known, "unknown_order"),
+        F.when(known & (p & ~F.col("is_prior") | t & ~F.col("is_train")), "wrong_file"),
+        F.when(known & (F.col("is_prior") | F.col("is_train")) & ~p & ~t, "no_lines"),
+    ))
+    return lines.join(sets, "order_id", "full").fillna(0, ["prior_lines", "train_lines"]).select(
+        "order_id", F.explode(issues).alias("issue"), "prior_lines", "train_lines"
+    )
+
+
 def mart_reconciliation(
     orders: DataFrame, joined: DataFrame, fct: DataFrame, dim_products: DataFrame, dim_users: DataFrame
 ) -> DataFrame:

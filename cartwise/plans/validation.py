@@ -43,6 +43,46 @@ def validate_sources(sources: Sources, out_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def valid_sources(sources: Sources, out_dir: str) -> Sources:
+    """The valid rows of every source table; all rows are stored with their verdict below ``out_dir``."""
+    valid = {}
+    for name, df in sources.by_file_name().items():
+        stored = validate_table(df, name, f"{out_dir}/validated")
+        valid[name] = stored.where(F.col("status") == "valid").select(*df.columns)
+    return Sources.from_frames(valid)
+
+
+MART_KEYS = {"fct_orders": "order_id", "dim_products": "product_id", "dim_users": "user_id"}
+
+
+def changed_values(name: str, everything: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per column of a mart, how many keys have another value when it is built from valid rows only.
+
+    Both builds meet once on the key, and one pass counts all columns.
+    """
+    key = MART_KEYS[name]
+    columns = [c for c in everything.columns if c != key]
+    other = valid.select(F.col(key), F.lit(True).alias("_valid"), *(F.col(c).alias(f"_valid_{c}") for c in columns))
+    per_key = everything.join(other, key, "left").groupBy(key).agg(
+        F.bool_or("_valid").alias("_valid"),
+        *(F.bool_or(F.col("_valid") & ~F.col(c).eqNullSafe(F.col(f"_valid_{c}"))).alias(c) for c in columns),
+    )
+    counts = per_key.agg(
+        F.count(key).alias("keys_all"), F.count_if("_valid").alias("keys_valid"), *(F.count_if(c).alias(c) for c in columns)
+    )
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("changed_keys")) for c in columns))).alias("c")
+    return counts.select("keys_all", "keys_valid", each).select(
+        F.lit(name).alias("model_name"), "c.column_name", "keys_all", "keys_valid", "c.changed_keys"
+    )
+
+
+def bad_row_impact(sources: Sources, out_dir: str) -> DataFrame:
+    """Compare each mart built from all source rows with the same mart built from valid rows only."""
+    everything = build_marts(sources, f"{out_dir}/all", expose_staging=False).stored()
+    valid = build_marts(valid_sources(sources, out_dir), f"{out_dir}/valid", expose_staging=False).stored()
+    return reduce(DataFrame.unionByName, (changed_values(name, everything[name], valid[name]) for name in MART_KEYS))
+
+
 def publish_validated_marts(sources: Sources, out_dir: str, namespace: str) -> DataFrame:
     """Build the marts from valid source rows and publish those whose declared checks all pass.
 
@@ -52,11 +92,7 @@ def publish_validated_marts(sources: Sources, out_dir: str, namespace: str) -> D
     ``namespace``, which is created if it does not exist.  Returns one row per
     mart: ``model_name``, ``row_count``, ``failed_checks`` and ``published``.
     """
-    valid = {}
-    for name, df in sources.by_file_name().items():
-        stored = validate_table(df, name, f"{out_dir}/validated")
-        valid[name] = stored.where(F.col("status") == "valid").select(*df.columns)
-    built = build_marts(Sources.from_frames(valid), f"{out_dir}/built", expose_staging=False).stored()
+    built = build_marts(valid_sources(sources, out_dir), f"{out_dir}/built", expose_staging=False).stored()
     verdicts = suites.run_suite(built, suites.MART_CHECKS).where("not passed").groupBy("model").count()
     failed = {row["model"]: row["count"] for row in verdicts.collect()}
     spark = next(iter(built.values())).sparkSession

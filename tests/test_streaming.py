@@ -1,5 +1,6 @@
 """Stream jobs resume after a stop: feeding files in two runs gives the one-run result."""
 
+import datetime as dt
 import tempfile
 
 import pyarrow.compute as pc
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.sources.tables import read_table
+from cartwise.sources.tables import SCHEMAS, read_table
 from cartwise.streaming import feed
 from tests.compare import normalized
 
@@ -62,6 +63,41 @@ def test_hourly_counts_resume(spark, split_feed, data_root):
     assert {r["window_start"]: r["order_count"] for r in got} == {r["window_start"]: r["count"] for r in counted}
 
 
+def plain_bursts(events):
+    """Sort each user's events and cut where more than a day lies between two."""
+    by_user, found = {}, set()
+    for e in sorted((e for e in events if e["received_at"] - e["placed_at"] <= dt.timedelta(hours=48)), key=lambda e: e["placed_at"]):
+        runs = by_user.setdefault(e["user_id"], [])
+        if not runs or e["placed_at"] - runs[-1][-1]["placed_at"] > dt.timedelta(hours=24):
+            runs.append([])
+        runs[-1].append(e)
+    for user, runs in by_user.items():
+        found |= {(user, r[0]["placed_at"], r[-1]["placed_at"], len({e["order_id"] for e in r})) for r in runs if len({e["order_id"] for e in r}) > 1}
+    return found
+
+
+def test_bursts_resume(spark, split_feed):
+    landing, folders = _two_runs(spark, split_feed, feed.shopping_bursts)
+    events = spark.read.parquet(landing)
+    emitted = spark.read.schema(feed.BURST_SCHEMA).parquet(folders.table)
+    got = feed.close_open_bursts(spark, emitted, events).collect()
+    assert emitted.count() > 0 and len(set(got)) == len(got)
+    assert {tuple(r) for r in got} == plain_bursts(events.collect())
+
+
+def test_a_burst_ends_after_a_day(spark, tmp_path):
+    # Made-up orders: exactly a day apart, and a microsecond more.
+    at, day, tick = dt.datetime(2024, 5, 1), dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    placed = [at, at + day, at + 2 * day + tick, at + 3 * day + tick, at + 20 * day]
+    rows = [(i, i, 1, p, p, "app") for i, p in enumerate(placed)] + [(9, 0, 1, at, at + tick, "app"), (10, 10, 1, at + 1.5 * day, at + 9 * day, "web")]
+    events = spark.createDataFrame(sorted(rows, key=lambda r: r[4]), SCHEMAS["order_feed"])
+    events.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    folders = feed.StreamFolders(str(tmp_path / "table"), str(tmp_path / "progress"))
+    feed.shopping_bursts(feed.read_feed_stream(spark, str(tmp_path / "feed")), folders)
+    got = spark.read.schema(feed.BURST_SCHEMA).parquet(folders.table)
+    assert sorted(map(tuple, got.collect())) == [(1, placed[0], placed[1], 2), (1, placed[2], placed[3], 2)]
+
+
 def test_user_activity_resumes(spark, split_feed):
     landing, folders = _two_runs(spark, split_feed, feed.user_activity)
     got = feed.current_user_activity(spark, folders.table)
