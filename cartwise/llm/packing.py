@@ -20,7 +20,6 @@ SEQUENCE = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 100_000
 REMEMBERED_WORDS = 1_000_000
-SLICE_BYTES = 8 << 20
 
 
 def _byte_characters() -> dict[int, str]:
@@ -59,7 +58,6 @@ class _WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.stems: dict[bytes, bytes] = {}
         self.hashes = np.zeros(0, np.uint64)  # of known words, in order
         self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of their ids
         self.ids = np.zeros(0, "<u4")
@@ -87,8 +85,8 @@ class _WordIds:
     def _encode(tokenizer, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_stems(self, words: list[bytes]) -> None:
-        """Encode words that are not known yet.
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word, as bytes.
 
         Words of letters alone end with their only word-final token, so they
         are encoded many at a time, as one text, and cut apart there.
@@ -98,19 +96,30 @@ class _WordIds:
         joined = [b" ".join([words[i] for i in plain[at : at + 100]]).decode("latin-1").translate(_BYTE_CHARACTERS) for at in range(0, len(plain), 100)]
         ids = np.concatenate([np.zeros(0, "<u4"), *self._encode(self.plain, joined)])
         ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        found = {}
         if len(ends) == len(plain):
             raw, start = ids.tobytes(), 0
             for i, end in zip(plain, ends.tolist()):
-                self.stems[words[i]] = raw[start:end]
+                found[words[i]] = raw[start:end]
                 start = end
-        rest = [i for i, word in enumerate(words) if word not in self.stems]
-        for i, found in zip(rest, self._encode(self.tokenizer, [texts[i] for i in rest])):
-            self.stems[words[i]] = found.tobytes()
+        rest = [i for i, word in enumerate(words) if word not in found]
+        for i, own in zip(rest, self._encode(self.tokenizer, [texts[i] for i in rest])):
+            found[words[i]] = own.tobytes()
+        return found
+
+    def _ids_of(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """As :meth:`_encode_words`, looking up those that are known."""
+        hashes = hash_words(pa.array([b" ".join(words).decode()])).hashes
+        known = np.isin(hashes, self.hashes)
+        at = np.searchsorted(self.hashes, hashes[known])
+        start, end = self.start[at].tolist(), (self.start[at] + self.count[at]).tolist()
+        found = {words[i]: self.ids[a:b].tobytes() for i, a, b in zip(np.flatnonzero(known).tolist(), start, end)}
+        return found | self._encode_words([words[i] for i in np.flatnonzero(~known).tolist()])
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         stems = [self._stem(word) for word in words]
-        self._learn_stems(list(({*stems, b",", b"."}).difference(self.stems)))
-        found = [self.stems[stem] if stem == word else self.stems[stem] + self.stems[word[-1:]] for word, stem in zip(words, stems)]
+        ids = self._ids_of(list({*stems, b",", b"."}))
+        found = [ids[stem] if stem == word else ids[stem] + ids[word[-1:]] for word, stem in zip(words, stems)]
         count = np.array([len(ids) for ids in found], np.int64) // 4
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
@@ -145,7 +154,7 @@ class _WordIds:
 def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
     known = _WordIds.of(path)
     for batch in batches:
-        for rows in slices(batch, "text", SLICE_BYTES):
+        for rows in slices(batch, "text"):
             rows = rows.set_column(1, "text", rows.column("text").fill_null(""))
             # A combining mark may change the letter before it, and a special token may hold a space.
             whole = pc.match_substring_regex(rows.column("text"), "<\\||[\u0300-\u033f]")
