@@ -295,7 +295,9 @@ def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products probably listed twice, under nearly the same name."""
-    return similar_names.near_duplicate_products(clean_products(spark, source_dir))
+    # The names are read several times: tidy them once.
+    tidy = write_table(clean_products(spark, source_dir), job_dir(spark, "near_duplicate_products", source_dir))
+    return similar_names.near_duplicate_products(tidy)
 
 
 def approx_distinct_buyers_by_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,16 +35,24 @@ def similar_names(names: DataFrame, least: Fraction = LEAST) -> DataFrame:
     )
     # A partner shares at least n * least pieces, so one of them is among the rarest n - n * least + 1.
     enough = F.ceil(F.col("n") * F.lit(least.numerator) / F.lit(least.denominator))
-    rare = ranked.where(F.col("rank") <= F.col("n") - enough + 1).select("piece", "name", "n")
+    rare = ranked.where(F.col("rank") <= F.col("n") - enough + 1).select("piece", "name", "n", "rank")
     a, b = rare.alias("a"), rare.alias("b")
     fits = lambda x, y: F.col(f"{x}.n") * least.denominator >= F.col(f"{y}.n") * least.numerator
+    # From the first piece that two names share on, the rest of both must suffice for the overlap.
+    rest = 1 + F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
+    suffices = rest * (least.numerator + least.denominator) >= (F.col("a.n") + F.col("b.n")) * least.numerator
     pairs = (
-        a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.name") < F.col("b.name")) & fits("a", "b") & fits("b", "a"))
+        a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.name") < F.col("b.name")) & fits("a", "b") & fits("b", "a") & suffices)
         .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct()
     )
-    own, other = name_pieces(F.col("a")), name_pieces(F.col("b"))
-    both, either = F.size(F.array_intersect(own, other)), F.size(F.array_union(own, other))
-    return pairs.where(both * least.denominator >= either * least.numerator).select("a", "b", (both / either).alias("similarity"))
+    own = names.select("name", name_pieces(F.col("name")).alias("pieces"))
+    for side in ("a", "b"):
+        pairs = pairs.join(own.toDF(side, f"{side}_pieces"), side)
+    both = F.size(F.array_intersect("a_pieces", "b_pieces"))
+    either = F.size("a_pieces") + F.size("b_pieces") - both
+    return pairs.where(both * (least.numerator + least.denominator) >= (F.size("a_pieces") + F.size("b_pieces")) * least.numerator).select(
+        "a", "b", (both / either).alias("similarity")
+    )
 
 
 def near_duplicate_products(products: DataFrame, least: Fraction = LEAST) -> DataFrame:
