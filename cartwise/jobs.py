@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, checks, rules, similar_names, sketches, suites
 from cartwise.plans import (
-    history, models, profiling, publish, reorder_model, reports, sampling, testing, validation,
+    demand, history, models, profiling, publish, recommend, reorder_model, reports, sampling, testing, validation,
 )
 from cartwise.plans.pipeline import STORED_MODELS, build_marts, model_row_counts
 from cartwise.session import job_dir
-from cartwise.streaming import feed
+from cartwise.streaming import absences, feed
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import load_sources, read_feed
 
@@ -385,6 +385,12 @@ def reorder_features_as_of_order(spark: SparkSession, source_dir: str) -> DataFr
     return history.reorder_features_as_of_order(read_feed(spark, source_dir), s.prior, s.train)
 
 
+def forecast_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of each product in each week, with a forecast for every past week and the coming one."""
+    s = load_sources(spark, source_dir)
+    return demand.forecast_product_demand(read_feed(spark, source_dir), s.prior, s.train, s.products)
+
+
 # Streams over the order event feed -----------------------------------------------------
 
 def _feed_folders(spark: SparkSession, job: str, source_dir: str) -> feed.StreamFolders:
@@ -426,6 +432,13 @@ def stream_shopping_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.close_open_bursts(spark, emitted, read_feed(spark, source_dir))
 
 
+def stream_overdue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who stayed away for twice their usual time between orders, once per absence."""
+    folders = _feed_folders(spark, "stream_overdue_customers", source_dir)
+    absences.overdue_customers(_feed_stream(spark, source_dir), folders)
+    return spark.read.schema(absences.ABSENCE_SCHEMA).parquet(folders.table)
+
+
 def stream_late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = _feed_folders(spark, "stream_late_order_report", source_dir)
     feed.late_events(_feed_stream(spark, source_dir), folders)
@@ -473,3 +486,12 @@ def reorder_predictability_by_segment(spark: SparkSession, source_dir: str) -> D
     s = load_sources(spark, source_dir)
     scored = reorder_model.score_unseen(s, job_dir(spark, "reorder_predictability_by_segment", source_dir))
     return reorder_model.ranking_by_segment(scored, reports.user_segments(models.dim_users(_fct_in_plan(s))))
+
+
+# Recommendations -------------------------------------------------------------------------
+
+def recommend_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they have never bought but are likely to want."""
+    s = load_sources(spark, source_dir)
+    purchases = reports.user_product_history(s.orders, s.prior)
+    return recommend.recommend_new_products(purchases, s.products, job_dir(spark, "recommend_new_products", source_dir))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.sources.tables import SCHEMAS, read_table
-from cartwise.streaming import feed
+from cartwise.streaming import absences, feed
 from tests.compare import normalized
 
 
@@ -108,3 +108,50 @@ def test_user_activity_resumes(spark, split_feed):
         F.max("placed_at").alias("last_placed_at"),
     )
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def plain_absences(events):
+    end = max(e["received_at"] for e in events)
+    users = {}
+    for e in events:
+        if e["received_at"] - e["placed_at"] <= dt.timedelta(hours=48):
+            orders = users.setdefault(e["user_id"], {})
+            orders[e["order_id"]] = min(e["placed_at"], orders.get(e["order_id"], e["placed_at"]))
+    found = set()
+    for user, orders in users.items():
+        placed = sorted((at, order) for order, at in orders.items())
+        for i, (at, order) in enumerate(placed[1:], 1):
+            micros = (at - placed[0][0]) // dt.timedelta(microseconds=1)
+            overdue = at + dt.timedelta(microseconds=2 * micros // i)
+            back = i + 1 < len(placed) and placed[i + 1][0] <= overdue
+            if not back and overdue + dt.timedelta(hours=48) < end:
+                found.add((user, order, at, overdue))
+    return found
+
+
+def test_absences_resume(spark, split_feed):
+    landing, folders = _two_runs(spark, split_feed, absences.overdue_customers)
+    got = [tuple(r) for r in spark.read.schema(absences.ABSENCE_SCHEMA).parquet(folders.table).collect()]
+    want = plain_absences(spark.read.parquet(landing).collect())
+    assert len(want) > 50 and len(got) == len(set(got))
+    assert set(got) == want
+
+
+def test_absence_bounds(spark, tmp_path):
+    # Made-up orders. User 1 returns exactly when overdue, then stays away; user 2 orders once;
+    # user 3 places two orders at the same moment; the order of user 4 that would end the absence arrives too late.
+    at, day = dt.datetime(2024, 5, 1), dt.timedelta(days=1)
+    orders = [
+        (1, 1, at, at), (2, 1, at + day, at + day), (3, 1, at + 3 * day, at + 3 * day), (3, 1, at + 3 * day, at + 4 * day),
+        (4, 2, at, at), (5, 3, at, at), (6, 3, at, at + day),
+        (7, 4, at, at), (8, 4, at + day, at + day), (9, 4, at + 2 * day, at + 5 * day),
+        (10, 5, at + 30 * day, at + 30 * day),
+    ]
+    rows = [(i, o, u, p, r, "app") for i, (o, u, p, r) in enumerate(sorted(orders, key=lambda o: o[3]))]
+    spark.createDataFrame(rows, SCHEMAS["order_feed"]).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    folders = feed.StreamFolders(str(tmp_path / "table"), str(tmp_path / "progress"))
+    absences.overdue_customers(feed.read_feed_stream(spark, str(tmp_path / "feed")), folders)
+    got = spark.read.schema(absences.ABSENCE_SCHEMA).parquet(folders.table)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 3, at + 3 * day, at + 6 * day), (3, 6, at, at), (4, 8, at + day, at + 3 * day),
+    ]
