@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise import jobs
 from cartwise.sources.tables import SCHEMAS, read_table
 from cartwise.streaming import absences, feed
 from tests.compare import normalized
@@ -155,3 +156,18 @@ def test_absence_bounds(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [
         (1, 3, at + 3 * day, at + 6 * day), (3, 6, at, at), (4, 8, at + day, at + 3 * day),
     ]
+
+
+@pytest.fixture()
+def feed_in_parts(spark, tmp_path):
+    """A source folder whose feed is a folder of two files: made-up orders, one delivered twice, one too late."""
+    at, day = dt.datetime(2024, 5, 1), dt.timedelta(days=1)
+    rows = [(1, 1, 1, at, at, "app"), (2, 2, 1, at + day, at + day, "web"), (3, 1, 1, at, at + day, "app"), (4, 3, 2, at, at + 3 * day, None)]
+    spark.createDataFrame(rows, SCHEMAS["order_feed"]).repartition(2).write.parquet(str(tmp_path / "order_feed.parquet"))
+    return str(tmp_path), at, day
+
+
+def test_late_report_reads_a_feed_in_parts(spark, feed_in_parts):
+    folder, at, day = feed_in_parts
+    got = jobs.stream_late_order_report(spark, folder).collect()
+    assert [tuple(r) for r in got] == [(4, 3, at, at + 3 * day, 3 * 86_400)]
