@@ -171,3 +171,15 @@ def test_late_report_reads_a_feed_in_parts(spark, feed_in_parts):
     folder, at, day = feed_in_parts
     got = jobs.stream_late_order_report(spark, folder).collect()
     assert [tuple(r) for r in got] == [(4, 3, at, at + 3 * day, 3 * 86_400)]
+
+
+def test_ingest_reads_a_feed_in_parts(spark, feed_in_parts):
+    folder, at, day = feed_in_parts
+    got = jobs.stream_order_feed_ingest(spark, folder).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, 1, 1, at, at, "app"), (2, 2, 1, at + day, at + day, "web"), (4, 3, 2, at, at + 3 * day, None),
+    ]
+
+
+def test_nothing_ingested_yet(spark, tmp_path):
+    assert feed.read_ingested(spark, str(tmp_path / "table")).collect() == []
