@@ -183,3 +183,13 @@ def test_ingest_reads_a_feed_in_parts(spark, feed_in_parts):
 
 def test_nothing_ingested_yet(spark, tmp_path):
     assert feed.read_ingested(spark, str(tmp_path / "table")).collect() == []
+
+
+def test_user_activity_reads_a_feed_in_parts(spark, feed_in_parts):
+    folder, at, day = feed_in_parts
+    got = jobs.stream_user_activity_state(spark, folder).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 2, at, at + day), (2, 1, at, at)]
+
+
+def test_no_user_active_yet(spark, tmp_path):
+    assert feed.current_user_activity(spark, str(tmp_path / "table")).collect() == []
