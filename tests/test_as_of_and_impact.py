@@ -50,6 +50,17 @@ def test_features_use_nothing_later(spark):
     assert len(got) > 30 and {tuple(r) for r in got} == features(events, lines) and len(set(got)) == len(got)
 
 
+def test_features_read_stored_lines(spark, tmp_path):
+    # Made-up orders of two users; the lines are joined once, stored, and only read from there.
+    start = dt.datetime(2024, 1, 1)
+    events = [(i, i, 1 + i % 2, start + dt.timedelta(hours=i), start, None) for i in range(12)]
+    lines = [(i, p, 1, 0) for i in range(11) for p in range(1 + i % 4)]
+    s = make_sources(spark, prior=lines, train=[])
+    got = history.reorder_features_as_of_order(spark.createDataFrame(events, SCHEMAS["order_feed"]), s.prior, s.train, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == features(events, lines)
+    assert {f.split("/")[-2] for f in got.inputFiles()} == {"lines", "bought"}
+
+
 def test_similar_names_equal_all_pairs(spark):
     rng = random.Random(1)
     words = "milk oat whole soft bar 100g 500g pell dane é".split()
