@@ -66,7 +66,6 @@ def build_marts(
             stg["stg_order_products"], stg["stg_products"], stg["stg_aisles"], stg["stg_departments"]
         ),
         f"{out_dir}/int_order_products_joined",
-        partition_by=["source_label"],
     ).select(*models.JOINED_COLUMNS)
     if namespace:
         ensure_namespace(joined.sparkSession, namespace)

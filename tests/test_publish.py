@@ -1,8 +1,10 @@
 """The published view follows its table in every session and equals the DataFrame report."""
 
 from cartwise.plans import publish, reports
+from cartwise.plans.pipeline import build_marts
 from cartwise.sources.sinks import ensure_namespace, publish_table
 from tests.compare import normalized
+from tests.test_golden import make_sources
 
 SCHEMA = (
     "user_id long, total_prior_orders long, max_order_number long, avg_order_size double, "
@@ -36,3 +38,10 @@ def test_view_matches_report_and_follows_rebuilds_in_every_session(spark, tmp_pa
         again = session.table(f"publish_test.{publish.VIEW_NAME}").collect()
         assert normalized(again) == segments(second) and [r.user_count for r in again] == [2]
     assert normalized(other.collect()) == segments(first)  # a query that began before the rebuild
+
+
+def test_enriched_lines_are_stored_without_sorting(spark, tmp_path):
+    # One folder per label would make Spark sort all lines before it writes them.
+    joined = build_marts(make_sources(spark), str(tmp_path), ("dim_products",)).joined
+    assert {f.split("/")[-2] for f in joined.inputFiles()} == {"int_order_products_joined"}
+    assert {r["source_label"] for r in joined.select("source_label").collect()} == {"prior", "train"}
