@@ -6,6 +6,7 @@ from html import unescape
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.llm import personal_data
 from cartwise.llm.chat import rotate_perspectives
 from cartwise.llm.languages import identify_languages, keep_identified, language_profiles
 from cartwise.llm.main_text import extract_main_text, main_text
@@ -201,3 +202,12 @@ def test_odd_dialogues(spark):
     long = "word " * 200_000
     got = rotate_perspectives(dialogues(spark, [(1, 0, "a", long), (1, 1, None, None), (None, 0, "a", "lost")])).collect()
     assert {r.speaker: r.text for r in got} == {s: rendered([("a", long), ("unknown", "")], s)[0] for s in ("a", "unknown")}
+
+
+def test_judge_learns_from_all_documents(spark, monkeypatch):
+    # Made-up numbers, one proposal a document.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('ref ', 1000000 + id) AS text")
+    learned, store = [], personal_data.stored
+    monkeypatch.setattr(personal_data, "stored", lambda df: learned.append(df.count()) or store(df))
+    fit_judge(docs)
+    assert learned == [30_000]
