@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions import round_mean, round_ratio, rounded_avg, scaled_rounded_avg
+from cartwise.functions import partitions_for, round_mean, round_ratio, rounded_avg, scaled_rounded_avg
 from cartwise.sources.tables import REPORT_NAMES, Sources
 
 # Tenure segments by number of prior orders: (label, lowest, highest or None), inclusive.
@@ -166,18 +166,39 @@ def product_cart_position(prior: DataFrame) -> DataFrame:
 
 
 def unambiguous_orders(orders: DataFrame) -> DataFrame:
-    """Distinct (order_id, user_id, order_number); order ids with several such triples are dropped."""
-    triples = orders.select("order_id", "user_id", "order_number").distinct()
-    single = triples.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n = 1")
-    return triples.join(single.select("order_id"), "order_id")
+    """Distinct (order_id, user_id, order_number); order ids with several such triples are dropped.
+
+    One aggregate per order id: all its rows agree on a column when none or all
+    are NULL there and the lowest value is also the highest.
+    """
+    rows = F.count(F.lit(1))
+    agrees = lambda c: (F.count(c) == 0) | ((F.count(c) == rows) & (F.min(c) == F.max(c)))
+    return (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min("user_id").alias("user_id"), F.min("order_number").alias("order_number"),
+            (agrees("user_id") & agrees("order_number")).alias("_agree"),
+        )
+        .where("_agree")
+        .select("order_id", "user_id", "order_number")
+    )
+
+
+def lines_by_user(lines: DataFrame, orders: DataFrame, parts: int) -> DataFrame:
+    """``lines`` in unambiguous orders with their user and order number, each user's in one of ``parts`` partitions.
+
+    Whatever is then grouped by user, or by user and something else, needs no further shuffle.
+    """
+    owners = unambiguous_orders(orders.repartition(parts, "order_id"))  # the join deals the lines alike
+    return lines.join(owners, "order_id").repartition(parts, "user_id")
 
 
 def _prior_purchases(orders: DataFrame, prior: DataFrame) -> DataFrame:
     """Distinct (user_id, product_id, order_id, order_number) of prior lines in unambiguous orders."""
+    lines = prior.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
     return (
-        prior.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .join(unambiguous_orders(orders), "order_id")
+        lines_by_user(lines, orders, partitions_for(prior))
         .select("user_id", "product_id", "order_id", "order_number")
         .distinct()
     )
