@@ -24,6 +24,11 @@ def test_repurchase_lines_grow_in_partitions(spark, two_rows_each):
     assert dealt.rdd.getNumPartitions() == 30
 
 
+def test_purchase_history_grows_in_partitions(spark, two_rows_each):
+    history = reports.user_product_history(*_tables(spark))
+    assert history.rdd.getNumPartitions() == 30
+
+
 def test_orders_whose_rows_disagree_are_dropped(spark):
     rows = [(1, 5, 1), (1, 5, 1), (2, 5, 2), (2, 6, 2), (3, 5, None), (3, 5, 3), (4, None, 4), (4, None, 4), (None, 5, 5)]
     kept = reports.unambiguous_orders(spark.createDataFrame(rows, ORDERS))
