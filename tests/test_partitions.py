@@ -1,9 +1,11 @@
 """Shuffles of order lines get more partitions for more lines."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from cartwise.functions import partitions
-from cartwise.plans import reports
+from cartwise.plans import history, reports
 
 ORDERS = "order_id long, user_id long, order_number long"
 
@@ -33,3 +35,18 @@ def test_orders_whose_rows_disagree_are_dropped(spark):
     rows = [(1, 5, 1), (1, 5, 1), (2, 5, 2), (2, 6, 2), (3, 5, None), (3, 5, 3), (4, None, 4), (4, None, 4), (None, 5, 5)]
     kept = reports.unambiguous_orders(spark.createDataFrame(rows, ORDERS))
     assert sorted(map(tuple, kept.collect())) == [(1, 5, 1), (4, None, 4)]
+
+
+def _feed(spark):
+    placed = [(o, o % 7, datetime(2024, 1, 1) + timedelta(days=o)) for o in range(20)]
+    return spark.createDataFrame(placed, "order_id long, user_id long, placed_at timestamp")
+
+
+def _files(spark):
+    lines = spark.createDataFrame([(o, p, 1, 0) for o in range(20) for p in (1, 2, 3)], "order_id long, product_id long, add_to_cart_order long, reordered long")
+    return lines, lines.limit(0)
+
+
+def test_reorder_flags_grow_in_partitions(spark, two_rows_each):
+    flags = history.derive_reorder_flags(history.derive_order_history(_feed(spark)), *_files(spark))
+    assert flags.rdd.getNumPartitions() == 30
