@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions_for
 from cartwise.plans.history import placed_orders, utc_week_start
 from cartwise.plans.models import labeled_lines
 
@@ -29,7 +30,7 @@ def forecast_product_demand(feed: DataFrame, prior: DataFrame, train: DataFrame,
     every_week = F.explode(F.sequence(first, after_last, F.expr("INTERVAL 7 DAYS"))).alias("week_start")
     lines = labeled_lines(prior.select("order_id", "product_id"), train.select("order_id", "product_id"))
     sold = (
-        lines.join(placed, "order_id")
+        lines.join(placed.repartition(partitions_for(prior, train), "order_id"), "order_id")  # deals the lines alike
         .groupBy("order_id", "product_id", "week_start").agg(F.lit(1).alias("one"))
         .groupBy("product_id", "week_start").agg(F.count(F.lit(1)).alias("demand"))
         .join(products.select("product_id"), "product_id", "left_semi")

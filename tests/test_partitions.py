@@ -1,11 +1,12 @@
 """Shuffles of order lines get more partitions for more lines."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from cartwise.functions import partitions
-from cartwise.plans import history, reports
+from cartwise.plans import demand, history, reports
 
 ORDERS = "order_id long, user_id long, order_number long"
 
@@ -50,3 +51,9 @@ def _files(spark):
 def test_reorder_flags_grow_in_partitions(spark, two_rows_each):
     flags = history.derive_reorder_flags(history.derive_order_history(_feed(spark)), *_files(spark))
     assert flags.rdd.getNumPartitions() == 30
+
+
+def test_demand_joins_lines_in_more_partitions(spark, two_rows_each, capsys):
+    products = spark.createDataFrame([(1,), (2,)], "product_id long")
+    demand.forecast_product_demand(_feed(spark), *_files(spark), products).explain()
+    assert re.search(r"hashpartitioning\(order_id#\d+L?, 30\)", capsys.readouterr().out)
