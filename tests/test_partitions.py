@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from cartwise.functions import partitions
-from cartwise.plans import demand, history, reports
+from cartwise.plans import demand, history, reorder_model, reports
+from cartwise.sources.tables import Sources
 
 ORDERS = "order_id long, user_id long, order_number long"
 
@@ -57,3 +58,10 @@ def test_demand_joins_lines_in_more_partitions(spark, two_rows_each, capsys):
     products = spark.createDataFrame([(1,), (2,)], "product_id long")
     demand.forecast_product_demand(_feed(spark), *_files(spark), products).explain()
     assert re.search(r"hashpartitioning\(order_id#\d+L?, 30\)", capsys.readouterr().out)
+
+
+def test_reorder_candidates_grow_in_partitions(spark, two_rows_each):
+    orders = spark.createDataFrame([(o, o % 7, o // 7 + 1, "train" if o > 13 else "prior") for o in range(20)], f"{ORDERS}, eval_set string")
+    prior, train = _files(spark)
+    candidates = reorder_model.labelled_candidates(Sources(orders, None, prior, train, None, None))
+    assert candidates.rdd.getNumPartitions() == 30
