@@ -29,6 +29,8 @@ JOINED_COLUMNS = [
 ]
 # The gap is censored: this value means "this many days or more".
 GAP_CAP_DAYS = 30.0
+# A catalog of at most this many products is sent to every task (some 100 MB).
+BROADCAST_PRODUCTS = 1_000_000
 
 
 def stg_orders(orders: DataFrame) -> DataFrame:
@@ -68,10 +70,13 @@ def int_order_products_joined(
     Inner joins on single keys.  A product listed twice doubles its lines, as
     the catalog says it should; NULL keys never match.  Each lookup is joined to
     the lines by itself: Spark knows the size of a stored table, but guesses
-    that of a join of tables far too high to broadcast it.
+    that of a join of tables far too high to broadcast it.  Products are looked
+    up in memory, in every task or dealt by id: sorting the lines for a merge
+    join would spill them to disk.
     """
+    few = products.count() <= BROADCAST_PRODUCTS
     return (
-        lines.join(products, "product_id")
+        lines.join(products.hint("broadcast" if few else "shuffle_hash"), "product_id")
         .join(aisles, "aisle_id")
         .join(departments, "department_id")
         .select(*JOINED_COLUMNS)

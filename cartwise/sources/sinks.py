@@ -13,9 +13,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Parquet stores repeated values once as long as they fit this many bytes; its default of
+# 1 MB is too small for the names of a catalog, which would be spelled out in every row.
+DICTIONARY_BYTES = 16 << 20
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table, read back."""
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+    writer = df.write.mode("overwrite").option("compression", "zstd").option("parquet.dictionary.page.size", DICTIONARY_BYTES)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
