@@ -6,8 +6,9 @@ the marts roll lines up to orders and products, and orders up to users.
 
 Partitioning: the marts shuffle once on their grain (``order_id``,
 the product columns, ``user_id``).  Line counts are aggregated before the
-order join, and partial aggregation collapses the hot product's lines on the
-map side, so no task receives a tenth of all lines.
+order join, in partitions that follow the number of orders, and partial
+aggregation collapses the hot product's lines on the map side, so no task
+receives a tenth of all lines.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions import round_mean, round_ratio, to_units
+from cartwise.functions import partitions_for, round_mean, round_ratio, to_units
 from cartwise.sources.tables import Sources
 
 ORDER_COLUMNS = [
@@ -89,12 +90,14 @@ def fct_orders(orders: DataFrame, joined: DataFrame) -> DataFrame:
     Orders without lines keep NULL metrics; the capped flag is false, not
     NULL, when the gap is NULL.
     """
-    baskets = joined.groupBy("order_id").agg(
+    parts = partitions_for(orders)
+    baskets = joined.repartition(parts, "order_id").groupBy("order_id").agg(
         F.count("product_id").alias("order_size"),
         F.count_if(F.col("reordered") == 1).alias("reordered_items"),
     )
     return (
         orders.select(*ORDER_COLUMNS)
+        .repartition(parts, "order_id")
         .join(baskets, "order_id", "left")
         .select(
             *ORDER_COLUMNS,

@@ -41,3 +41,9 @@ def test_lines_are_enriched_without_sorting(sources, monkeypatch, spark, capsys)
     assert "ShuffledHashJoin [product_id" in _plan(many, capsys)
     assert sorted(few.collect()) == sorted(many.collect())
     assert few.count() == 113
+
+
+def test_order_mart_grows_in_partitions(sources, two_rows_each):
+    orders = models.fct_orders(models.stg_orders(sources.orders), models.joined_lines(sources))
+    assert orders.rdd.getNumPartitions() == 20
+    assert {(r["order_size"], r["reordered_items"]) for r in orders.collect()} == {(3, 0), (3, 3), (2, 2)}
