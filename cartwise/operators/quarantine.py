@@ -7,18 +7,21 @@ Rules, the first failing one naming the reason:
 * ``key_conflict``: another, different row has the same key;
 * ``repeat``: each extra copy of an identical row; one copy stays valid.
 
-The rules are decided once per distinct row version (all columns, NULLs equal),
-so a version repeated many times is handled by a combinable aggregate.  Copies
-are identical, so each version is then written out as often as it occurred.
+The rules are decided once per distinct row version (all columns, NULLs equal).
+Rows are dealt once by the first key column, in partitions that follow their
+number, so versions are counted and compared where they are.  Copies are
+identical, so each version is then written out as often as it occurred.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions_for
+
 
 @dataclass(frozen=True)
 class RowRules:
@@ -58,10 +61,11 @@ def _has_null(columns: list[str], rules: RowRules) -> Column:
 def classify_rows(df: DataFrame, rules: RowRules) -> DataFrame:
     """Every input row with ``reason`` (NULL for a valid row)."""
     columns = df.columns
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
-    per_key = versions.groupBy(*rules.key).agg(F.count(F.lit(1)).alias("_versions"))
+    dealt = df.repartition(partitions_for(df), rules.key[0])
+    versions = dealt.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     bad = F.coalesce(F.expr(rules.bad_value), F.lit(False)) if rules.bad_value else F.lit(False)
-    judged = versions.join(per_key, list(rules.key), "left").withColumn(
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*rules.key))
+    judged = versions.withColumn("_versions", per_key).withColumn(
         "_reason",
         F.when(_has_null(columns, rules), "null")
         .when(bad, "bad_value")

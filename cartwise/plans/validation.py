@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions_for
 from cartwise.operators import suites
 from cartwise.operators.quarantine import SOURCE_RULES, classify_rows
 from cartwise.plans.pipeline import build_marts
@@ -58,12 +59,12 @@ MART_KEYS = {"fct_orders": "order_id", "dim_products": "product_id", "dim_users"
 def changed_values(name: str, everything: DataFrame, valid: DataFrame) -> DataFrame:
     """Per column of a mart, how many keys have another value when it is built from valid rows only.
 
-    Both builds meet once on the key, and one pass counts all columns.
+    Both builds meet once on the key, in partitions that follow their rows, and one pass counts all columns.
     """
-    key = MART_KEYS[name]
+    key, parts = MART_KEYS[name], partitions_for(everything)
     columns = [c for c in everything.columns if c != key]
     other = valid.select(F.col(key), F.lit(True).alias("_valid"), *(F.col(c).alias(f"_valid_{c}") for c in columns))
-    per_key = everything.join(other, key, "left").groupBy(key).agg(
+    per_key = everything.repartition(parts, key).join(other.repartition(parts, key), key, "left").groupBy(key).agg(
         F.bool_or("_valid").alias("_valid"),
         *(F.bool_or(F.col("_valid") & ~F.col(c).eqNullSafe(F.col(f"_valid_{c}"))).alias(c) for c in columns),
     )

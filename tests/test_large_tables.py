@@ -47,3 +47,17 @@ def test_order_mart_grows_in_partitions(sources, two_rows_each):
     orders = models.fct_orders(models.stg_orders(sources.orders), models.joined_lines(sources))
     assert orders.rdd.getNumPartitions() == 20
     assert {(r["order_size"], r["reordered_items"]) for r in orders.collect()} == {(3, 0), (3, 3), (2, 2)}
+
+
+def test_validation_deals_rows_once(sources, two_rows_each, capsys):
+    verdicts = classify_rows(sources.prior, SOURCE_RULES["order_products_prior"])
+    assert _plan(verdicts, capsys).count("Exchange") == 1
+    assert verdicts.rdd.getNumPartitions() == 50
+    assert verdicts.where("reason IS NULL").count() == 99
+
+
+def test_mart_comparison_grows_in_partitions(sources, two_rows_each, capsys):
+    mart = models.fct_orders(models.stg_orders(sources.orders), models.joined_lines(sources)).localCheckpoint()
+    changes = validation.changed_values("fct_orders", mart, mart)
+    assert "hashpartitioning(order_id" in (plan := _plan(changes, capsys)) and ", 20)" in plan
+    assert {(r["keys_all"], r["keys_valid"], r["changed_keys"]) for r in changes.collect()} == {(40, 40, 0)}
