@@ -3,7 +3,8 @@
 Each declaration names a model, a column, a check kind and its arguments.  A
 suite is evaluated with one aggregate per model for all of its row-level
 checks (not-NULL, accepted values, ranges), plus one grouped aggregate per
-uniqueness check, and reported as one row per declaration:
+uniqueness check, in partitions that follow the model's rows so that no task
+holds ever more keys, and reported as one row per declaration:
 ``(model, column_name, check_name, failures, passed)``.
 
 ``failures`` counts rows in scope for not-NULL and range checks, and distinct
@@ -18,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions_for
+
 REPORT_COLUMNS = ["model", "column_name", "check_name", "failures", "passed"]
 
 
@@ -137,6 +140,7 @@ def run_suite(tables: dict[str, DataFrame], checks: list[Check], first_ordinal:
             if c.model == model and c.kind == "unique":
                 repeated = (
                     df.where(F.col(c.column).isNotNull())
+                    .repartition(partitions_for(df), c.column)
                     .groupBy(c.column)
                     .agg(F.count(F.lit(1)).alias("n"))
                     .where(F.col("n") > 1)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions_for
 from cartwise.plans import models
 from cartwise.sources.sinks import ensure_namespace, expose_view, publish_table, write_table
 from cartwise.sources.tables import Sources
@@ -81,7 +82,7 @@ def build_marts(
     if "dim_products" in wanted:
         dimp = store(models.dim_products(joined), "dim_products")
     if "dim_users" in wanted:
-        dimu = store(models.dim_users(fct), "dim_users")
+        dimu = store(models.dim_users(fct.repartition(partitions_for(fct), "user_id")), "dim_users")
     return Marts(stg, joined, fct, dimp, dimu)
 
 

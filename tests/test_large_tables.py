@@ -49,6 +49,20 @@ def test_order_mart_grows_in_partitions(sources, two_rows_each):
     assert {(r["order_size"], r["reordered_items"]) for r in orders.collect()} == {(3, 0), (3, 3), (2, 2)}
 
 
+def test_stored_user_mart_grows_in_partitions(sources, two_rows_each, tmp_path, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(pipeline, "write_table", lambda df, path: seen.setdefault(path.rsplit("/", 1)[-1], df))
+    pipeline.build_marts(sources, str(tmp_path), ("dim_users",), expose_staging=False)
+    assert seen["dim_users"].rdd.getNumPartitions() == 20
+
+
+def test_uniqueness_check_grows_in_partitions(sources, two_rows_each, capsys):
+    check = suites.Check("stg_orders", "order_id", "unique")
+    report = suites.run_suite({"stg_orders": sources.orders}, [check])
+    assert "hashpartitioning(order_id" in (plan := _plan(report, capsys)) and ", 20)" in plan
+    assert report.first()["failures"] == 0
+
+
 def test_validation_deals_rows_once(sources, two_rows_each, capsys):
     verdicts = classify_rows(sources.prior, SOURCE_RULES["order_products_prior"])
     assert _plan(verdicts, capsys).count("Exchange") == 1
