@@ -20,6 +20,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions_for
 from cartwise.sources.sinks import write_table
 
 
@@ -94,7 +95,8 @@ def frequent_itemsets(
     Every order is one FP-growth transaction, also one without products, so the
     transaction count is ``N`` itself.  Mining passes over the baskets several
     times: with a path in ``stored_at`` they are written there first, so the lines
-    are read and shuffled once.
+    are read and shuffled once.  Without a number of ``partitions``, it follows
+    the number of baskets, so that no task reads ever more of them.
     """
     spark = lines.sparkSession
     baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")).select("items")
@@ -106,8 +108,8 @@ def frequent_itemsets(
         return spark.createDataFrame([], "items array<bigint>, size int, order_count bigint, support double")
     # FP-growth keeps sets with count >= ceil(minSupport * N); aim just below the exact bound.
     fp = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=1.0)
-    fp = fp.setNumPartitions(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = fp.fit(baskets).freqItemsets
+    partitions = partitions or partitions_for(baskets)
+    found = fp.setNumPartitions(partitions).fit(baskets.repartition(partitions)).freqItemsets
     return found.where(F.col("freq") >= least).select(
         F.array_sort("items").alias("items"),
         F.size("items").alias("size"),

@@ -75,3 +75,11 @@ def test_mart_comparison_grows_in_partitions(sources, two_rows_each, capsys):
     changes = validation.changed_values("fct_orders", mart, mart)
     assert "hashpartitioning(order_id" in (plan := _plan(changes, capsys)) and ", 20)" in plan
     assert {(r["keys_all"], r["keys_valid"], r["changed_keys"]) for r in changes.collect()} == {(40, 40, 0)}
+
+
+def test_baskets_are_mined_in_more_partitions(sources, two_rows_each, monkeypatch):
+    mined = []
+    fit = baskets.FPGrowth.fit
+    monkeypatch.setattr(baskets.FPGrowth, "fit", lambda self, df: mined.append((self.getNumPartitions(), df.rdd.getNumPartitions())) or fit(self, df))
+    assert baskets.frequent_itemsets(sources.prior).count() == 7
+    assert mined == [(17, 17)]
