@@ -72,6 +72,16 @@ def test_similar_names_equal_all_pairs(spark):
         assert len(want) > 5 and {(r.a, r.b): r.similarity for r in got} == want and len(got) == len(want)
 
 
+def test_names_that_share_one_rare_word_are_not_compared(spark):
+    # Made-up names: fewer of them share a first word than share the rest, so the first word is rarer.
+    words = ["kumquat", "brioche", "wasabi", "fennel", "pretzel", "oolong", "hummus", "tapioca"]
+    rest = ["smoked salmon", "unsalted butter", "ginger cookies"]
+    names = [f"{word} {x}" for word in words for x in rest] + ["kumquat ginger cookie"]
+    pairs = similar_names.candidate_pairs(spark.createDataFrame([(n,) for n in names], "name string")).collect()
+    assert ("kumquat ginger cookie", "kumquat ginger cookies") in {tuple(p) for p in pairs}
+    assert not [p for p in pairs if p.a.split()[1] != p.b.split()[1]]
+
+
 def test_products_with_one_name_are_paired(spark):
     products = [(1, "Oat Milk", "oat milk"), (2, "OAT MILK", "oat milk"), (3, "Oat milk", "oat milk"), (4, None, None), (5, "Oat Milks", "oat milks")]
     got = similar_names.near_duplicate_products(spark.createDataFrame(products, "product_id long, product_name string, name_key string")).collect()
