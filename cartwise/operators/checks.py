check_join_row_counts: count both tables in one shuffle

Symptom: check_join_row_counts shuffled more than ten times the size of the files it reads.
Evidence: over 12.8 million lines it wrote and read 465 MB of shuffle data. The lines before and after enrichment were counted apart, and the null-safe join of the counts shuffled all of them a second time.
Fix: both tables are counted in one aggregation on the shared keys, which needs one shuffle and no join.
Effect: at 1 GB of input CPU 1641 -> 1178 s, shuffle 5.22 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 774 -> 808 MB; at 6 GB of input CPU 6936 -> 5069 s, shuffle 31.07 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.66 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 774 -> 808 MB; with hot keys, at 1 GB of input CPU 1496 -> 953 s, shuffle 4.01 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 738 -> 673 MB.

@@ -96,21 +96,14 @@ def row_count_changes(
     before: DataFrame, after: DataFrame, keys: Sequence[str],
     before_name: str = "rows_before", after_name: str = "rows_after",
 ) -> DataFrame:
-    """Key combinations whose row count differs between two tables (NULL parts match NULL)."""
-    b = before.groupBy(*keys).agg(F.count(F.lit(1)).alias(before_name))
-    a = after.groupBy(*keys).agg(F.count(F.lit(1)).alias(after_name))
-    b = b.select(*[F.col(k).alias(f"_b_{k}") for k in keys], before_name)
-    a = a.select(*[F.col(k).alias(f"_a_{k}") for k in keys], after_name)
-    cond = None
-    for k in keys:
-        c = F.col(f"_b_{k}").eqNullSafe(F.col(f"_a_{k}"))
-        cond = c if cond is None else cond & c
+    """Key combinations whose row count differs between two tables (NULL parts match NULL).
+
+    Both tables are counted together, so that their keys are shuffled once and need no join.
+    """
+    counted = lambda df, b, a: df.select(*keys, F.lit(b).alias(before_name), F.lit(a).alias(after_name))
     return (
-        b.join(a, cond, "full_outer")
-        .select(
-            *[F.coalesce(F.col(f"_b_{k}"), F.col(f"_a_{k}")).alias(k) for k in keys],
-            F.coalesce(F.col(before_name), F.lit(0)).alias(before_name),
-            F.coalesce(F.col(after_name), F.lit(0)).alias(after_name),
-        )
+        counted(before, 1, 0).union(counted(after, 0, 1))
+        .groupBy(*keys)
+        .agg(F.sum(before_name).alias(before_name), F.sum(after_name).alias(after_name))
         .where(F.col(before_name) != F.col(after_name))
     )

@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.functions import partitions
-from cartwise.operators import baskets, suites
+from cartwise.operators import baskets, checks, suites
 from cartwise.operators.quarantine import SOURCE_RULES, classify_rows
 from cartwise.plans import models, pipeline, validation
 from cartwise.sources.tables import SCHEMAS, Sources
@@ -77,6 +77,17 @@ def test_mart_comparison_grows_in_partitions(sources, two_rows_each, capsys):
     assert {(r["keys_all"], r["keys_valid"], r["changed_keys"]) for r in changes.collect()} == {(40, 40, 0)}
 
 
+def test_row_counts_are_compared_in_one_shuffle(spark, capsys):
+    lines = lambda *rows: spark.createDataFrame(rows, "order_id long, product_id long")
+    before = lines((1, 1), (1, 2), (1, 2), (None, 3), (None, 3), (4, None), (None, None))
+    after = lines((1, 2), (1, 2), (1, 1), (1, 1), (None, 3), (None, None), (5, 5))
+    changes = checks.row_count_changes(before, after, ["order_id", "product_id"])
+    assert _plan(changes, capsys).count("Exchange") == 1
+    assert set(map(tuple, changes.collect())) == {(1, 1, 1, 2), (None, 3, 2, 1), (4, None, 1, 0), (5, 5, 0, 1)}
+    assert dict(changes.dtypes)["rows_after"] == "bigint"
+    assert checks.row_count_changes(before.limit(0), after.limit(0), ["order_id"]).count() == 0
+
+
 def test_baskets_are_mined_in_more_partitions(sources, two_rows_each, monkeypatch):
     mined = []
     fit = baskets.FPGrowth.fit
